@@ -1,11 +1,13 @@
-"""Reports over the stored trips table: regions, datasources and the flagship."""
+"""Jobs over the stored trips table: region reports, the flagship, enrichment,
+boxes, similar-trip groups, weekly averages and scale-out."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.operators import regions
-from wayfarer.session import prepare
+from wayfarer.operators import enrich, groups, regions, scale, spatial, weekly
+from wayfarer.schema import TRIP
+from wayfarer.session import new_run_dir, prepare
 from wayfarer.sources.tables import read_table, scan_trips as scan_trip_table
 
 
@@ -76,3 +78,83 @@ SELECT id, region, origin_cell, destination_cell, hour_day, datetime, datasource
        origin_coord, destination_coord
 FROM trip
 """
+
+
+# --- enrichment, boxes, groups, weeks and scale ----------------------------
+
+def with_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.with_hour_of_day(_trips(spark, folder))
+
+
+def with_spatial_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.with_spatial_cells(_trips(spark, folder))
+
+
+def flatten_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.flatten_coordinates(_trips(spark, folder))
+
+
+def pending_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.pending_enrichment(_trips(spark, folder))
+
+
+def backfill_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the enriched trips as a new copy of the table and read it back."""
+    out = f"{new_run_dir(spark, 'backfill_enrichment')}/trip"
+    enrich.backfill_enrichment(_trips(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.schema(TRIP).parquet(out)
+
+
+def trips_in_bbox(spark: SparkSession, folder: str) -> DataFrame:
+    return spatial.trips_in_bbox(_trips(spark, folder))
+
+
+def similar_trip_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return groups.similar_trip_groups(_trips(spark, folder))
+
+
+def top_similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return groups.top_similar_groups(_trips(spark, folder))
+
+
+def hourly_trip_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return groups.hourly_trip_profile(_trips(spark, folder))
+
+
+def approx_distinct_cells_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    return groups.approx_distinct_cells_per_region(_trips(spark, folder))
+
+
+def approx_similar_group_count(spark: SparkSession, folder: str) -> DataFrame:
+    return groups.approx_similar_group_count(_trips(spark, folder))
+
+
+def trip_content_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return groups.trip_content_duplicates(_trips(spark, folder))
+
+
+def weekly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly.weekly_trip_counts(_trips(spark, folder))
+
+
+def weekly_average_bbox(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly.weekly_average_bbox(_trips(spark, folder))
+
+
+def weekly_average_region(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly.weekly_average_region(_trips(spark, folder))
+
+
+def weekly_average_areas(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly.weekly_average_areas(_trips(spark, folder), read_table(spark, folder, "areas"))
+
+
+def jitter_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    return scale.jitter_coordinates(_trips(spark, folder))
+
+
+def scale_out_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Expand the trips tenfold, write the expanded table and read it back."""
+    out = f"{new_run_dir(spark, 'scale_out_trips')}/trip"
+    scale.scale_out_trips(_trips(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.schema(scale.SCALED_SCHEMA).parquet(out)
