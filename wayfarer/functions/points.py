@@ -9,7 +9,7 @@ WKB, empty text and coordinates beyond +-180 / +-90 degrees are refused.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WKT_POINT_PATTERN = (
@@ -17,19 +17,33 @@ WKT_POINT_PATTERN = (
 )
 
 
-def parse_wkt_point(text: Column) -> Column:
-    """``struct(lon, lat)`` of a WKT point, or null when the text is refused."""
-    parts = F.split(F.regexp_replace(text, WKT_POINT_PATTERN, "$1 $2"), " ", -1)
+def point_from_parts(parts: Column, matched: Column) -> Column:
+    """``struct(lon, lat)`` from the materialized number texts; null unless valid."""
     lon = F.get(parts, 0).try_cast("double")
     lat = F.get(parts, 1).try_cast("double")
-    ok = (
-        text.rlike(WKT_POINT_PATTERN)
-        & lon.isNotNull()
-        & lat.isNotNull()
-        & (F.abs(lon) <= 180.0)
-        & (F.abs(lat) <= 90.0)
+    in_range = (F.abs(lon) <= 180.0) & (F.abs(lat) <= 90.0)
+    point = F.struct(lon.alias("lon"), lat.alias("lat"))
+    # The casts run only on matched text, which is almost always numeric.
+    return F.when(matched, F.when(F.coalesce(in_range, F.lit(False)), point))
+
+
+def point_parts(text: Column) -> Column:
+    return F.split(F.regexp_replace(text, WKT_POINT_PATTERN, "$1 $2"), " ", -1)
+
+
+def with_wkt_point(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the point parsed from column ``text`` (null when refused)."""
+    staged = df.withColumns(
+        {"_point_parts": point_parts(F.col(text)), "_point_ok": F.col(text).rlike(WKT_POINT_PATTERN)}
     )
-    return F.when(ok, F.struct(lon.alias("lon"), lat.alias("lat")))
+    return staged.withColumn(
+        out, point_from_parts(F.col("_point_parts"), F.col("_point_ok"))
+    ).drop("_point_parts", "_point_ok")
+
+
+def parse_wkt_point(text: Column) -> Column:
+    """Single-expression form of :func:`with_wkt_point`, for one-off use."""
+    return point_from_parts(point_parts(text), text.rlike(WKT_POINT_PATTERN))
 
 
 def flat_coordinates(prefix: str, point: Column) -> list[Column]:

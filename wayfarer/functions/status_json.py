@@ -11,7 +11,7 @@ cover every payload shorter than 16 MiB.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNWRAP_LAYERS = 24
@@ -26,18 +26,18 @@ STATUS_JSON_SCHEMA = (
 STATUS_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+def _layer(acc: Column) -> Column:
+    decoded = F.get(F.from_json(F.concat(F.lit("["), acc, F.lit("]")), "array<string>"), 0)
+    return F.when(F.ltrim(acc).startswith('"'), decoded).otherwise(acc)
+
+
 def unwrap_json(payload: Column) -> Column:
-    """Decode JSON string layers around a payload."""
+    """Decode up to :data:`UNWRAP_LAYERS` JSON string layers around a payload."""
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(UNWRAP_LAYERS)), payload, lambda acc, _layer_no: _layer(acc)
     )
 
 
-def _layer(acc: Column) -> Column:
-    decoded = F.get(F.from_json(F.concat(F.lit("["), acc, F.lit("]")), "array<string>"), 0)
-    return F.when(F.ltrim(acc).startswith('"'), decoded).otherwise(acc)
-
-
 def parse_status_time(text: Column) -> Column:
     """UTC instant of a status time: ISO text, optional fraction of 1-6 digits."""
     return F.coalesce(
@@ -46,27 +46,38 @@ def parse_status_time(text: Column) -> Column:
     )
 
 
-def status_event_fields(payload: Column) -> tuple[Column, Column]:
-    """``(valid, struct)`` of one raw payload.
+def with_status_event(df: DataFrame, payload: str) -> DataFrame:
+    """Add ``valid`` and the five typed status fields parsed from ``payload``.
 
-    ``valid`` is true when the unwrapped payload is a JSON object that has all
-    five status fields; the struct then holds the typed fields, else null.
+    The two layers listeners commonly see are decoded by plain expressions;
+    only payloads still wrapped after them go through the general loop.
+    ``valid`` is true when the unwrapped payload is a JSON object with all
+    five status fields; the fields are null otherwise.
     """
-    obj = unwrap_json(payload)
-    keys = F.json_object_keys(obj)
+    staged = df.withColumn("_p1", _layer(F.col(payload)))
+    staged = staged.withColumn("_p2", _layer(F.col("_p1")))
+    staged = staged.withColumn(
+        "_obj",
+        F.when(F.ltrim("_p2").startswith('"'), unwrap_json(F.col("_p2"))).otherwise(F.col("_p2")),
+    )
+    staged = staged.withColumns(
+        {"_keys": F.json_object_keys("_obj"), "_raw": F.from_json("_obj", STATUS_JSON_SCHEMA)}
+    )
     valid = F.coalesce(
-        F.forall(F.array(*[F.lit(k) for k in STATUS_FIELDS]), lambda k: F.array_contains(keys, k)),
+        F.forall(F.array(*[F.lit(k) for k in STATUS_FIELDS]), lambda k: F.array_contains(F.col("_keys"), k)),
         F.lit(False),
     )
-    raw = F.from_json(obj, STATUS_JSON_SCHEMA)
-    typed = F.struct(
-        parse_status_time(raw["start_date"]).alias("start_date"),
-        raw["id"].alias("id"),
-        raw["count"].alias("count"),
-        raw["status"].alias("status"),
-        parse_status_time(raw["end_date"]).alias("end_date"),
-    )
-    return valid, F.when(valid, typed)
+    fields = {
+        "start_date": parse_status_time(F.col("_raw.start_date")),
+        "id": F.col("_raw.id"),
+        "count": F.col("_raw.count"),
+        "status": F.col("_raw.status"),
+        "end_date": parse_status_time(F.col("_raw.end_date")),
+    }
+    staged = staged.withColumn("valid", valid)
+    return staged.withColumns(
+        {name: F.when(F.col("valid"), value) for name, value in fields.items()}
+    ).drop("_p1", "_p2", "_obj", "_keys", "_raw")
 
 
 def status_to_json(start_date: Column, id_: Column, count: Column, status: Column, end_date: Column) -> Column:

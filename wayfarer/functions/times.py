@@ -11,7 +11,7 @@ missing parts are filled with zeros, and only the rebuilt text is converted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted time text.  Groups: 1 date, 2 hour, 3 minute, 4 second,
@@ -25,17 +25,30 @@ TRIP_TIME_PATTERN = (
 _PARTS = "$1|$2|$3|$4|$5|$6|$7|$8|$9"
 
 
+def trip_time_parts(text: Column) -> Column:
+    """The nine pattern groups of a time text, as an array of strings.
+
+    Evaluate this once into a column (see :func:`with_trip_time`): every
+    part of the instant refers to it, and an expression built from it
+    directly would repeat the regular expression for each reference.
+    """
+    return F.split(F.regexp_replace(text, TRIP_TIME_PATTERN, _PARTS), r"\|", -1)
+
+
 def _int_part(parts: Column, i: int) -> Column:
-    return F.coalesce(F.get(parts, i).try_cast("int"), F.lit(0))
+    # Only called on matched text, where a part is empty or all digits: a
+    # plain cast cannot fail, and no exception is raised and caught per row.
+    part = F.get(parts, i)
+    return F.when(part == "", F.lit(0)).otherwise(part.cast("int"))
 
 
-def parse_trip_time(text: Column) -> Column:
-    """UTC instant of an ISO trip time, or null when the text is refused."""
-    parts = F.split(F.regexp_replace(text, TRIP_TIME_PATTERN, _PARTS), r"\|", -1)
-    hh = F.get(parts, 1)
-    mm = F.get(parts, 2)
-    ss = F.get(parts, 3)
-    frac = F.get(parts, 4)
+def trip_time_from_parts(parts: Column, matched: Column) -> Column:
+    """UTC instant from the materialized parts; null unless ``matched``.
+
+    Every conversion sits behind the match test, so unmatched text is never
+    cast or parsed (a failed conversion costs an exception per row).
+    """
+    hh, mm, ss, frac = (F.get(parts, i) for i in (1, 2, 3, 4))
 
     def two(p: Column) -> Column:
         return F.when(p == "", F.lit("00")).otherwise(p)
@@ -44,15 +57,32 @@ def parse_trip_time(text: Column) -> Column:
         F.get(parts, 0), F.lit(" "), two(hh), F.lit(":"), two(mm), F.lit(":"), two(ss),
         F.lit("."), F.rpad(frac, 6, "0"),
     )
-    local = F.try_to_timestamp(local_text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
     offset_seconds = (
         _int_part(parts, 6) * 3600 + _int_part(parts, 7) * 60 + _int_part(parts, 8)
     )
     signed = F.when(F.get(parts, 5) == "-", -offset_seconds).otherwise(offset_seconds)
+    local = F.try_to_timestamp(local_text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
     instant = F.timestamp_micros(F.unix_micros(local) - signed.cast("long") * 1_000_000)
-    return F.when(
-        text.rlike(TRIP_TIME_PATTERN) & (offset_seconds < 86400), instant
+    return F.when(matched, F.when(offset_seconds < 86400, instant))
+
+
+def with_trip_time(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the UTC instant of the time text in column ``text``.
+
+    Two regular-expression passes per row (a match test and one replace);
+    the parts are a real column, so the rest reads them without re-parsing.
+    """
+    staged = df.withColumns(
+        {"_time_parts": trip_time_parts(F.col(text)), "_time_ok": F.col(text).rlike(TRIP_TIME_PATTERN)}
     )
+    return staged.withColumn(
+        out, trip_time_from_parts(F.col("_time_parts"), F.col("_time_ok"))
+    ).drop("_time_parts", "_time_ok")
+
+
+def parse_trip_time(text: Column) -> Column:
+    """Single-expression form of :func:`with_trip_time`, for one-off use."""
+    return trip_time_from_parts(trip_time_parts(text), text.rlike(TRIP_TIME_PATTERN))
 
 
 def hour_of_day(ts: Column) -> Column:

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.functions.points import parse_wkt_point
-from wayfarer.functions.times import parse_trip_time
+from wayfarer.functions.points import with_wkt_point
+from wayfarer.functions.times import with_trip_time
 from wayfarer.operators.lines import strip_cr
+from wayfarer.operators.validate import spread_for_cpu
 from wayfarer.schema import MAX_TEXT_LENGTH, RAW_FIELDS
 
 CSV_SCHEMA = ", ".join(f"{name} STRING" for name in RAW_FIELDS)
@@ -27,7 +28,7 @@ _QUOTED_FIELD = r'(^|,)"(?:[^"]|"")*"'
 def judge_csv_records(lines: DataFrame) -> DataFrame:
     """Data records of each upload with parsed fields and ``reject_reason``."""
     text = strip_cr(F.col("value"))
-    records = lines.where((F.col("line_no") != 1) & (text != "")).withColumn("_text", text)
+    records = spread_for_cpu(lines).where((F.col("line_no") != 1) & (text != "")).withColumn("_text", text)
     fields = F.from_csv(F.col("_text"), CSV_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"})
     field_count = F.size(F.split(F.regexp_replace("_text", _QUOTED_FIELD, "$1"), ",", -1))
     parsed = records.select(
@@ -43,9 +44,14 @@ def judge_csv_records(lines: DataFrame) -> DataFrame:
         "field_count",
         F.col("_region").alias("region"),
         F.col("_datasource").alias("datasource"),
-        parse_trip_time(F.col("_datetime")).alias("datetime"),
-        parse_wkt_point(F.col("_origin_coord")).alias("origin_coord"),
-        parse_wkt_point(F.col("_destination_coord")).alias("destination_coord"),
+        "_datetime",
+        "_origin_coord",
+        "_destination_coord",
+    )
+    parsed = with_trip_time(parsed, "_datetime", "datetime")
+    parsed = with_wkt_point(parsed, "_origin_coord", "origin_coord")
+    parsed = with_wkt_point(parsed, "_destination_coord", "destination_coord").drop(
+        "_datetime", "_origin_coord", "_destination_coord"
     )
     reason = (
         F.when(F.col("field_count") != 5, F.lit("field_count"))

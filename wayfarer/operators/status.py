@@ -15,19 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.functions.status_json import status_event_fields, status_to_json
+from wayfarer.functions.status_json import status_to_json, with_status_event
 from wayfarer.operators.ranking import positions
+from wayfarer.operators.validate import spread_for_cpu
 
 EVENT_FIELDS = ["start_date", "id", "count", "status", "end_date"]
 
 
 def load_status_json(feed: DataFrame) -> DataFrame:
     """Typed events, one per feed row; ``valid`` false (fields null) when unreadable."""
-    valid, event = status_event_fields(F.col("payload"))
-    parsed = feed.select("listener", "received_at", valid.alias("valid"), event.alias("_e"))
-    return parsed.select(
-        "listener", "received_at", "valid", *[F.col(f"_e.{f}").alias(f) for f in EVENT_FIELDS]
-    )
+    parsed = with_status_event(spread_for_cpu(feed.select("listener", "received_at", "payload")), "payload")
+    return parsed.select("listener", "received_at", "valid", *EVENT_FIELDS)
 
 
 def valid_events(feed: DataFrame) -> DataFrame:
