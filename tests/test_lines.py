@@ -21,6 +21,7 @@ CASES = [
     (jobs.with_trip_points, validate.WITH_TRIP_POINTS_SQL),
     (jobs.validate_trips, validate.VALIDATE_TRIPS_SQL),
     (jobs.reject_report, validate.REJECT_REPORT_SQL),
+    (jobs.upload_reject_rates, validate.UPLOAD_REJECT_RATES_SQL),
 ]
 
 

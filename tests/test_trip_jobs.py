@@ -23,6 +23,7 @@ CASES = [
     (jobs.hourly_trip_profile, groups.HOURLY_TRIP_PROFILE_SQL),
     (jobs.trip_content_duplicates, groups.TRIP_CONTENT_DUPLICATES_SQL),
     (jobs.weekly_trip_counts, weekly.WEEKLY_TRIP_COUNTS_SQL),
+    (jobs.weekly_hourly_trip_counts, weekly.WEEKLY_HOURLY_TRIP_COUNTS_SQL),
     (jobs.weekly_average_bbox, weekly.WEEKLY_AVERAGE_BBOX_SQL),
     (jobs.weekly_average_region, weekly.WEEKLY_AVERAGE_REGION_SQL),
     (jobs.weekly_average_areas, weekly.WEEKLY_AVERAGE_AREAS_SQL),

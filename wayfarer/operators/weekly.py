@@ -232,3 +232,25 @@ SELECT k.area_id,
        CASE WHEN k.kind IS NOT NULL THEN coalesce(c.n, 0) / {_SPAN_SQL} END AS avg_weekly_trips
 FROM kinds k LEFT JOIN counts c USING (area_id)
 """
+
+
+def weekly_hourly_trip_counts(trips: DataFrame) -> DataFrame:
+    """Trips per region, calendar week and UTC hour: the series behind a weekly demand heat map."""
+    from wayfarer.functions.times import hour_of_day
+
+    return (
+        trips.where(F.col("datetime").isNotNull())
+        .groupBy(
+            "region",
+            week_start(F.col("datetime")).alias("week_start"),
+            hour_of_day(F.col("datetime")).alias("hour_day"),
+        )
+        .agg(F.count(F.lit(1)).alias("trip_count"))
+    )
+
+
+WEEKLY_HOURLY_TRIP_COUNTS_SQL = f"""
+SELECT region, {_WEEK_SQL} AS week_start, CAST(hour(datetime AT TIME ZONE 'UTC') AS SMALLINT) AS hour_day,
+       count(*) AS trip_count
+FROM trip WHERE datetime IS NOT NULL GROUP BY ALL
+"""

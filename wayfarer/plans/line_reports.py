@@ -44,3 +44,7 @@ def validate_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_report(spark: SparkSession, folder: str) -> DataFrame:
     return validate.reject_report(_lines(spark, folder))
+
+
+def upload_reject_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.upload_reject_rates(_lines(spark, folder))

@@ -158,3 +158,7 @@ def scale_out_trips(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{new_run_dir(spark, 'scale_out_trips')}/trip"
     scale.scale_out_trips(_trips(spark, folder)).write.mode("overwrite").parquet(out)
     return spark.read.schema(scale.SCALED_SCHEMA).parquet(out)
+
+
+def weekly_hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly.weekly_hourly_trip_counts(_trips(spark, folder))
