@@ -61,3 +61,40 @@ def test_jdbc_rows_are_flat(spark):
     assert (rows[1].region, rows[1].datasource, rows[1].origin_lon, rows[1].destination_lat) == ("R ", "s\r", 7.6, None)
     assert rows[1].datetime == when
     assert (rows[2].region, rows[2].datasource) == ("", "")
+
+
+def test_trip_table_create_append_scan(spark, scratch_dir):
+    from wayfarer.sources import tables
+
+    path = os.path.join(scratch_dir, "trip.parquet")
+    tables.create_trip_table(spark, path)
+    assert tables.scan_trips(spark, scratch_dir).count() == 0
+    row = (1, "R", None, None, None, dt.datetime(2024, 1, 1), "s", (1.0, 2.0), None)
+    trips = spark.createDataFrame([row, row], TRIP)
+    tables.append_trips(trips, path)
+    tables.append_trips(trips, path)
+    assert tables.scan_trips(spark, scratch_dir).count() == 4
+    tables.create_trip_table(spark, path)
+    assert tables.scan_trips(spark, scratch_dir).count() == 0
+
+
+def test_stream_of_landed_files(spark, scratch_dir):
+    from wayfarer.streaming import ingest as stream_ingest
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    header = "region,origin_coord,destination_coord,datetime,datasource"
+    good = "A,POINT (1 2),POINT (3 4),2024-01-01 09:30:00,s"
+    with open(os.path.join(landing, "a.csv"), "w") as out:
+        out.write(f"{header}\n{good}\n{good}\nbad\n")
+    out_dir = os.path.join(scratch_dir, "out")
+    lines = files.read_upload_files(spark, landing, stream=True).drop("filename")
+    stream_ingest.run_upload_stream(lines, out_dir, f"{out_dir}/_checkpoint")
+    with open(os.path.join(landing, "b.csv"), "w") as out:
+        out.write(f"{header}\n{good}\n")
+    lines = files.read_upload_files(spark, landing, stream=True).drop("filename")
+    stream_ingest.run_upload_stream(lines, out_dir, f"{out_dir}/_checkpoint")
+    trips = spark.read.parquet(f"{out_dir}/trips").collect()
+    assert len(trips) == 3 and len({t.id for t in trips}) == 3
+    status = spark.read.parquet(f"{out_dir}/status").where("stage = 'final'").collect()
+    assert sorted((s["count"], s.accepted, s.rejected) for s in status) == [(1, 1, 0), (3, 2, 1)]

@@ -7,7 +7,6 @@ has to sample data and a stream can be started before any file lands.
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -126,15 +125,6 @@ STATUS_EVENT = StructType(
     ]
 )
 
-REJECT = StructType(
-    [
-        StructField("upload_id", StringType(), True),
-        StructField("line_no", LongType(), True),
-        StructField("value", StringType(), True),
-        StructField("reject_reason", StringType(), True),
-    ]
-)
-
 TABLES = {
     "trip": TRIP,
     "uploads": UPLOADS,
@@ -143,5 +133,3 @@ TABLES = {
     "status_feed": STATUS_FEED,
     "areas": AREAS,
 }
-
-VALID_FLAG = BooleanType()

@@ -12,7 +12,6 @@ setting is missing and the session runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,12 +50,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder for one run of ``job`` under the shared folder."""
-    base = shared_dir(spark)
-    path = f"{base}/wayfarer/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh, unique folder for one run of ``job`` under the shared folder.
+
+    Nothing is created here: Spark creates the folder on the first write.
+    """
+    return f"{shared_dir(spark)}/wayfarer/{job}/{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -59,3 +59,13 @@ def stream_folder(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def create_trip_table(spark: SparkSession, path: str) -> None:
+    """Replace whatever is at ``path`` with an empty trips table."""
+    spark.createDataFrame([], schema.TRIP).write.mode("overwrite").parquet(path)
+
+
+def append_trips(trips: DataFrame, path: str) -> None:
+    """Append trips to the table at ``path``; repeated content is kept, only ids are unique."""
+    trips.select(*schema.TRIP.fieldNames()).write.mode("append").parquet(path)
