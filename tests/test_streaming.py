@@ -200,3 +200,48 @@ def test_topic_rereads_across_batches(spark, scratch_dir):
     assert len({t.id for t in trips}) == 4
     status = spark.read.parquet(f"{out}/status").orderBy("batch_id").collect()
     assert [(s.lines_seen, s.status) for s in status] == [(2, "Processing"), (4, "Finished")]
+
+
+def _land_trips(folder, name, trips_df):
+    trips_df.toPandas().pipe(lambda pdf: pq.write_table(
+        pa.Table.from_pandas(pdf, schema=_TRIP_ARROW, preserve_index=False), os.path.join(folder, name)))
+
+
+_POINT_ARROW = pa.struct([("lon", pa.float64()), ("lat", pa.float64())])
+_TRIP_ARROW = pa.schema([
+    ("id", pa.int64()), ("region", pa.string()), ("origin_cell", pa.int64()),
+    ("destination_cell", pa.int64()), ("hour_day", pa.int16()),
+    ("datetime", pa.timestamp("us", tz="UTC")), ("datasource", pa.string()),
+    ("origin_coord", _POINT_ARROW), ("destination_coord", _POINT_ARROW),
+])
+
+
+def test_trip_streams_over_batches_and_restarts(spark, data_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_dir}/odd"
+    trips = read_table(spark, folder, "trip")
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    for part in range(3):
+        _land_trips(landing, f"trip-{part}.parquet", trips.where(F.pmod("id", F.lit(3)) == part))
+    out = os.path.join(scratch_dir, "out")
+
+    def stream():
+        return stream_folder(spark, landing, "trip", max_files_per_trigger=1)
+
+    flagship = aggregates.run_flagship(stream(), f"{out}/flagship")
+    assert rows(flagship) == rows(regions.latest_datasource_top_regions(trips))
+    groups_now = aggregates.run_keyed_aggregate(
+        aggregates.similar_groups(stream()), f"{out}/groups", ["origin_cell", "destination_cell", "hour_day"]
+    )
+    assert rows(groups_now) == rows(groups.similar_trip_groups(trips))
+    again = aggregates.run_keyed_aggregate(
+        aggregates.similar_groups(stream()), f"{out}/groups", ["origin_cell", "destination_cell", "hour_day"]
+    )
+    assert rows(again) == rows(groups_now)
+    weekly_now = aggregates.run_keyed_aggregate(
+        aggregates.weekly_counts(stream()), f"{out}/weekly", ["region", "week_start"]
+    )
+    assert rows(weekly_now) == rows(weekly.weekly_trip_counts(trips))
+    assert rows(aggregates.run_flagship(stream(), f"{out}/flagship")) == rows(flagship)
