@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.status_json import status_to_json, with_status_event
 from wayfarer.operators.ranking import positions
-from wayfarer.operators.validate import spread_for_cpu
 
 EVENT_FIELDS = ["start_date", "id", "count", "status", "end_date"]
 
 
 def load_status_json(feed: DataFrame) -> DataFrame:
     """Typed events, one per feed row; ``valid`` false (fields null) when unreadable."""
-    parsed = with_status_event(spread_for_cpu(feed.select("listener", "received_at", "payload")), "payload")
+    parsed = with_status_event(feed.select("listener", "received_at", "payload"), "payload")
     return parsed.select("listener", "received_at", "valid", *EVENT_FIELDS)
 
 

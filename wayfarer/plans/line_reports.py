@@ -11,7 +11,7 @@ from wayfarer.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(prepare(spark), folder, "upload_lines")
+    return validate.spread_for_cpu(read_table(prepare(spark), folder, "upload_lines"))
 
 
 def read_trip_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.status_json import STATUS_JSON_SCHEMA
 from wayfarer.operators import status
+from wayfarer.operators.validate import spread_for_cpu
 from wayfarer.session import new_run_dir, prepare
 from wayfarer.sources.tables import read_table
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(prepare(spark), folder, "status_feed")
+    return spread_for_cpu(read_table(prepare(spark), folder, "status_feed"))
 
 
 def load_status_json(spark: SparkSession, folder: str) -> DataFrame:
