@@ -16,11 +16,12 @@ from wayfarer.functions.cells import grid_cell
 from wayfarer.functions.times import hour_of_day
 from wayfarer.operators.enrich import CELL_SQL
 
-# Relative standard deviation asked of the HyperLogLog++ sketches.
-SKETCH_RSD = 0.01
-# Groups whose sketch estimate is at or below this are counted exactly, which
-# makes every true count up to 100 exact with a wide margin.
-EXACT_BELOW = 1000
+# log2 of the HLL sketch size: 2**14 buckets, a relative standard error of
+# about 0.8 percent, so a 5 percent bound is over six standard errors.
+SKETCH_LG_K = 14
+# Groups whose estimate is at or below this are recounted exactly, which makes
+# every true count up to 100 exact whatever the sketch's error.
+EXACT_BELOW = 200
 
 _KEY = ["origin_cell", "destination_cell", "hour_day"]
 
@@ -111,13 +112,16 @@ FROM (
 def approx_distinct_per_group(rows: DataFrame, group: str, value, out: str) -> DataFrame:
     """Distinct ``value`` count per ``group``: a sketch, made exact when small.
 
-    A HyperLogLog++ sketch per group is accurate to about one percent.
+    Each map task folds its rows into one HLL sketch per group (a few
+    kilobytes, whatever the number of rows), and only the sketches shuffle.
     Groups whose estimate is small are recounted exactly: only their rows
     pass the semi-join, so the exact pass costs little where the sketch
-    matters least.
+    matters least.  ``value`` must be a BIGINT, INT or STRING column.
     """
     keyed = rows.select(group, value.alias("_v"))
-    sketched = keyed.groupBy(group).agg(F.approx_count_distinct("_v", SKETCH_RSD).alias("_approx"))
+    sketched = keyed.groupBy(group).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("_v", SKETCH_LG_K)).alias("_approx")
+    )
     small = sketched.where(F.col("_approx") <= EXACT_BELOW).select(group)
     exact = (
         keyed.join(small, group, "left_semi")
@@ -138,12 +142,24 @@ def approx_distinct_cells_per_region(trips: DataFrame) -> DataFrame:
     )
 
 
+def packed_group_key(origin_cell, destination_cell, hour_day):
+    """One BIGINT per similar-trip key, without collisions.
+
+    Grid cells at 50 per degree are below 2**28 and hours below 2**5, so
+    ``origin << 33 | destination << 5 | hour`` is a one-to-one packing.
+    """
+    return (
+        F.shiftleft(origin_cell.cast("long"), 33)
+        + F.shiftleft(destination_cell.cast("long"), 5)
+        + hour_day.cast("long")
+    )
+
+
 def approx_similar_group_count(trips: DataFrame) -> DataFrame:
     """Estimated distinct similar-trip keys per region."""
     keys = similar_trip_keys(trips)
-    return approx_distinct_per_group(
-        keys, "region", F.struct(*[F.col(c) for c in _KEY]), "approx_groups"
-    )
+    packed = packed_group_key(F.col("origin_cell"), F.col("destination_cell"), F.col("hour_day"))
+    return approx_distinct_per_group(keys, "region", packed, "approx_groups")
 
 
 def trip_content_duplicates(trips: DataFrame) -> DataFrame:
