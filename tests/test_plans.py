@@ -43,3 +43,27 @@ JOBS = [
 def test_no_python_udf(spark, data_dir, job):
     plan = _plan(job(spark, f"{data_dir}/sf0.001"))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+LINE_JOBS = [
+    line_reports.validate_trips, line_reports.reject_report, line_reports.with_trip_timestamps,
+    line_reports.with_trip_points, line_reports.upload_reject_rates,
+]
+
+
+@pytest.mark.parametrize("job", LINE_JOBS, ids=[j.__name__ for j in LINE_JOBS])
+def test_lines_are_parsed_once(spark, data_dir, job):
+    plan = _plan(job(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("regexp_replace(") <= 3
+
+
+def test_stored_trips_parse_once(spark, data_dir):
+    from wayfarer.operators import validate
+    from wayfarer.plans import ingest
+    from wayfarer.sources.tables import read_table
+
+    lines = read_table(spark, f"{data_dir}/sf0.001", "upload_lines")
+    plan = _plan(ingest.stored_trips(validate.judge_lines(lines), ["upload_id", "line_no"]))
+    assert plan.count("regexp_replace(") <= 3
+    plan = _plan(ingest.assign_trip_ids(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("regexp_replace(") <= 3
