@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.functions.times import MATCH_MARK, is_marked
+
 WKT_POINT_PATTERN = (
     r"(?i)^\s*(?:SRID=4326;)?POINT\s*\(\s*([-+.\de]+)\s+([-+.\de]+)\s*\)\s*$"
 )
@@ -27,18 +29,29 @@ def point_from_parts(parts: Column, matched: Column) -> Column:
     return F.when(matched, F.when(F.coalesce(in_range, F.lit(False)), point))
 
 
+_NUMBERS = MATCH_MARK + "$1 $2"
+
+
 def point_parts(text: Column) -> Column:
-    return F.split(F.regexp_replace(text, WKT_POINT_PATTERN, "$1 $2"), " ", -1)
+    return F.split(F.substring(F.regexp_replace(text, WKT_POINT_PATTERN, _NUMBERS), 2, 1 << 30), " ", -1)
 
 
 def with_wkt_point(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add ``out``: the point parsed from column ``text`` (null when refused)."""
-    staged = df.withColumns(
-        {"_point_parts": point_parts(F.col(text)), "_point_ok": F.col(text).rlike(WKT_POINT_PATTERN)}
+    """Add ``out``: the point parsed from column ``text`` (null when refused).
+
+    One regular-expression pass per row: a match is rewritten to a marker
+    and the two numbers (see :data:`wayfarer.functions.times.MATCH_MARK`).
+    """
+    staged = df.withColumn("_point_rewritten", F.regexp_replace(F.col(text), WKT_POINT_PATTERN, _NUMBERS))
+    staged = staged.withColumns(
+        {
+            "_point_parts": F.split(F.substring("_point_rewritten", 2, 1 << 30), " ", -1),
+            "_point_ok": is_marked(F.col("_point_rewritten"), F.col(text)),
+        }
     )
     return staged.withColumn(
         out, point_from_parts(F.col("_point_parts"), F.col("_point_ok"))
-    ).drop("_point_parts", "_point_ok")
+    ).drop("_point_rewritten", "_point_parts", "_point_ok")
 
 
 def parse_wkt_point(text: Column) -> Column:

@@ -22,7 +22,17 @@ TRIP_TIME_PATTERN = (
     r"(?:([+-])(\d{2}):(\d{2})(?::(\d{2}))?)?)?$"
 )
 
-_PARTS = "$1|$2|$3|$4|$5|$6|$7|$8|$9"
+# A match is rewritten to a marker character followed by the nine groups.
+# Accepted text starts with a digit, so a result that starts with the marker
+# tells a match from unmatched text (which comes back unchanged), and a single
+# regular-expression pass both tests and extracts.
+MATCH_MARK = "\u0001"
+_PARTS = MATCH_MARK + "$1|$2|$3|$4|$5|$6|$7|$8|$9"
+
+
+def is_marked(replaced: Column, text: Column) -> Column:
+    """True when ``replaced`` came from a match of ``text``."""
+    return replaced.startswith(MATCH_MARK) & ~text.startswith(MATCH_MARK)
 
 
 def trip_time_parts(text: Column) -> Column:
@@ -32,21 +42,22 @@ def trip_time_parts(text: Column) -> Column:
     part of the instant refers to it, and an expression built from it
     directly would repeat the regular expression for each reference.
     """
-    return F.split(F.regexp_replace(text, TRIP_TIME_PATTERN, _PARTS), r"\|", -1)
+    return F.split(F.substring(F.regexp_replace(text, TRIP_TIME_PATTERN, _PARTS), 2, 1 << 30), r"\|", -1)
 
 
 def _int_part(parts: Column, i: int) -> Column:
-    # Only called on matched text, where a part is empty or all digits: a
-    # plain cast cannot fail, and no exception is raised and caught per row.
-    part = F.get(parts, i)
-    return F.when(part == "", F.lit(0)).otherwise(part.cast("int"))
+    # A matched part is empty or all digits, so "0" + part always converts
+    # and no conversion fails on the common path.  No plain cast is used:
+    # code generation may evaluate a guarded branch early, and a plain cast
+    # of unmatched text would then fail the job.
+    return F.coalesce(F.concat(F.lit("0"), F.get(parts, i)).try_cast("int"), F.lit(0))
 
 
 def trip_time_from_parts(parts: Column, matched: Column) -> Column:
     """UTC instant from the materialized parts; null unless ``matched``.
 
-    Every conversion sits behind the match test, so unmatched text is never
-    cast or parsed (a failed conversion costs an exception per row).
+    Every conversion is a ``try_`` form, so the result is right whatever
+    order the branches are evaluated in; matched text never fails one.
     """
     hh, mm, ss, frac = (F.get(parts, i) for i in (1, 2, 3, 4))
 
@@ -69,15 +80,19 @@ def trip_time_from_parts(parts: Column, matched: Column) -> Column:
 def with_trip_time(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: the UTC instant of the time text in column ``text``.
 
-    Two regular-expression passes per row (a match test and one replace);
-    the parts are a real column, so the rest reads them without re-parsing.
+    One regular-expression pass per row; the parts are a real column, so the
+    rest reads them without re-parsing.
     """
-    staged = df.withColumns(
-        {"_time_parts": trip_time_parts(F.col(text)), "_time_ok": F.col(text).rlike(TRIP_TIME_PATTERN)}
+    staged = df.withColumn("_time_rewritten", F.regexp_replace(F.col(text), TRIP_TIME_PATTERN, _PARTS))
+    staged = staged.withColumns(
+        {
+            "_time_parts": F.split(F.substring("_time_rewritten", 2, 1 << 30), r"\|", -1),
+            "_time_ok": is_marked(F.col("_time_rewritten"), F.col(text)),
+        }
     )
     return staged.withColumn(
         out, trip_time_from_parts(F.col("_time_parts"), F.col("_time_ok"))
-    ).drop("_time_parts", "_time_ok")
+    ).drop("_time_rewritten", "_time_parts", "_time_ok")
 
 
 def parse_trip_time(text: Column) -> Column:
