@@ -18,10 +18,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Largest generated method, in bytes of bytecode, that whole-stage code
+# generation may produce.  The JVM does not compile methods above 8000 bytes
+# to machine code, so a longer fused stage (the line parser is one) would run
+# interpreted, several times slower; above this limit Spark evaluates the
+# operators separately instead.  Spark's own default is 65535.
+HUGE_METHOD_LIMIT = "8000"
+_SPARK_DEFAULT_HUGE_METHOD_LIMIT = "65535"
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin UTC and keep adaptive execution on for a job."""
+    """Pin UTC, keep adaptive execution on, and keep generated code compilable."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, _SPARK_DEFAULT_HUGE_METHOD_LIMIT) == _SPARK_DEFAULT_HUGE_METHOD_LIMIT:
+        spark.conf.set(key, HUGE_METHOD_LIMIT)
     return spark
 
 
