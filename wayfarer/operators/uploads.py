@@ -40,9 +40,15 @@ def upload_counts(judged: DataFrame) -> DataFrame:
 
 def status_rows(counts: DataFrame, uploads: DataFrame | None, status: Column, start: Column,
                 end: Column, batch_id: int | None = None) -> DataFrame:
-    """Status table rows from per-upload counts."""
+    """Status table rows from per-upload counts.
+
+    File names come from the uploads listing, restricted first to the uploads
+    being reported (a semi-join that adaptive execution broadcasts when the
+    batch is small), so a micro-batch never deduplicates the whole listing.
+    """
     if uploads is not None:
-        names = uploads.dropDuplicates(["upload_id"]).select("upload_id", "filename")
+        reported = uploads.join(counts.select("upload_id"), "upload_id", "left_semi")
+        names = reported.dropDuplicates(["upload_id"]).select("upload_id", "filename")
         counts = counts.join(names, "upload_id", "left")
     else:
         counts = counts.withColumn("filename", F.lit(None).cast("string"))
