@@ -120,3 +120,19 @@ def test_all_routes_unique_ids(spark, data_dir):
     assert by_route["file"] == file_trips
     topic_lines = ingest.subscribe_trip_lines(spark, folder)
     assert by_route["topic"] <= topic_lines.count()
+
+
+def test_ingest_ids_match_assigned_ids_and_rerun(spark, data_dir, scratch_dir):
+    from wayfarer.sources.tables import read_table
+
+    folder = f"{data_dir}/odd"
+    lines = read_table(spark, folder, "upload_lines")
+    ingest.ingest_lines(lines, None, scratch_dir)
+    first = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/trips").select(
+        "upload_id", "line_no", "id", "region", "datetime").collect())
+    assigned = sorted(tuple(r) for r in ingest.assign_trip_ids(spark, folder).collect())
+    assert [(u, n, i) for u, n, i, _, _ in first] == assigned
+    ingest.ingest_lines(lines.repartition(3), None, scratch_dir)
+    again = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/trips").select(
+        "upload_id", "line_no", "id", "region", "datetime").collect())
+    assert again == first
