@@ -149,3 +149,18 @@ def test_scale_out_partial_copy(spark):
                 assert 0.0020 - 1e-12 <= shift <= 0.0100 + 1e-12
                 assert abs(shift * 10000 - round(shift * 10000)) < 1e-6
         assert r.destination_lon is None
+
+
+def test_project_trips_reads_only_projected_columns(spark, data_dir):
+    from wayfarer.sources.tables import read_table
+
+    trips = read_table(spark, f"{data_dir}/sf0.001", "trip")
+    out = enrich.project_trips(
+        trips, keep=["id", "region", "origin_coord.lon", "datasource"], rename={"lon": "origin_lon"},
+        drop=["datasource"],
+    )
+    assert out.columns == ["id", "region", "origin_lon"]
+    jvm = spark.sparkContext._jvm
+    plan = jvm.PythonSQLUtils.explainString(out._jdf.queryExecution(), "formatted")
+    assert "ReadSchema: struct<id:bigint,region:string,origin_coord:struct<lon:double>>" in plan
+    assert out.count() == trips.count()

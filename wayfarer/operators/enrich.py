@@ -156,3 +156,26 @@ def with_h3_cells(trips: DataFrame, resolution: int = 7) -> DataFrame:
         h3_cell(F.col("origin_coord.lat"), F.col("origin_coord.lon")).alias("origin_cell"),
         h3_cell(F.col("destination_coord.lat"), F.col("destination_coord.lon")).alias("destination_cell"),
     )
+
+
+def project_trips(
+    trips: DataFrame,
+    keep: list[str] | None = None,
+    rename: dict[str, str] | None = None,
+    drop: list[str] | None = None,
+) -> DataFrame:
+    """Pick, rename and drop trip columns in one projection.
+
+    ``keep`` selects columns (nested fields such as ``origin_coord.lon`` are
+    allowed and named after their last part), ``rename`` maps old names to
+    new ones and ``drop`` removes columns.  Only the projected columns are
+    read from the scan.
+    """
+    projected = trips
+    if keep is not None:
+        projected = projected.select(*[F.col(c).alias(c.split(".")[-1]) for c in keep])
+    if rename:
+        projected = projected.withColumnsRenamed(rename)
+    if drop:
+        projected = projected.drop(*drop)
+    return projected
