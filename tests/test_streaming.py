@@ -245,3 +245,25 @@ def test_trip_streams_over_batches_and_restarts(spark, data_dir, scratch_dir):
     )
     assert rows(weekly_now) == rows(weekly.weekly_trip_counts(trips))
     assert rows(aggregates.run_flagship(stream(), f"{out}/flagship")) == rows(flagship)
+
+
+def test_progress_is_pushed(spark, scratch_dir):
+    import time
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    _land_lines(landing, "u1.parquet", "u1", [HEADER, GOOD, GOOD])
+    out = os.path.join(scratch_dir, "out")
+    reports = []
+    listeners.attach_progress(spark)
+    listeners.add_progress_listener(reports.append)
+    try:
+        stream = stream_folder(spark, landing, "upload_lines")
+        stream_ingest.run_upload_stream(stream, out, f"{out}/_checkpoint")
+        deadline = time.time() + 30
+        while not any(r["input_rows"] > 0 for r in reports) and time.time() < deadline:
+            time.sleep(0.5)
+    finally:
+        listeners.remove_progress_listener(reports.append)
+    done = [r for r in reports if r["input_rows"] > 0]
+    assert done and done[0]["batch_id"] == 0 and done[0]["input_rows"] == 3

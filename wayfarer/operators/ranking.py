@@ -14,8 +14,9 @@ key.  The helpers here number rows in parallel instead:
 * :func:`assign_ids` gives unique 64-bit ids that depend only on the row
   keys: rows are spread over a fixed number of hash buckets of their key,
   numbered inside each bucket by key, and offset by the sizes of the earlier
-  buckets.  Re-running on the same input yields the same ids, with no
-  checkpoint needed, because nothing depends on partitioning.
+  buckets.  Re-running on the same input yields the same ids, because nothing
+  depends on partitioning; the numbered rows are checkpointed so the input
+  is computed once.
 """
 
 from __future__ import annotations
@@ -84,13 +85,17 @@ def assign_ids(
     they are partitioned or how often the job is re-run.
     """
     base_col = base if isinstance(base, Column) else F.lit(base).cast("long")
+    ensure_checkpoint_dir(df.sparkSession)
     bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     in_bucket = Window.partitionBy("_bucket").orderBy(*keys)
-    numbered = bucketed.withColumn("_rank", F.row_number().over(in_bucket))
+    # The numbered rows are checkpointed: the input (often an expensive
+    # parse) is computed once for both the rows and the bucket sizes, and a
+    # lost executor does not recompute it.
+    numbered = bucketed.withColumn("_rank", F.row_number().over(in_bucket)).checkpoint(eager=True)
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        bucketed.groupBy("_bucket")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        numbered.groupBy("_bucket")
+        .agg(F.max("_rank").alias("_n"))
         .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .drop("_n")
     )
