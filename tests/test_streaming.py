@@ -45,8 +45,9 @@ def test_stream_enrich_matches_batch(spark, data_dir):
     assert got.count() == read_table(spark, folder, "trip").count()
 
 
-def test_upload_stream_equals_batch(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale_dir", ["sf0.01", "odd"])
+def test_upload_stream_equals_batch(spark, data_dir, scale_dir):
+    folder = f"{data_dir}/{scale_dir}"
     streamed = stream_jobs.ingest_uploads_stream(spark, folder)
     batch = ingest.ingest_uploads_batch(spark, folder)
     assert rows(streamed.drop("id")) == rows(batch.drop("id"))
@@ -63,8 +64,9 @@ def test_upload_stream_equals_batch(spark, data_dir):
         assert events[upload_id].accepted == n
 
 
-def test_topic_stream_equals_batch(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale_dir", ["sf0.01", "odd"])
+def test_topic_stream_equals_batch(spark, data_dir, scale_dir):
+    folder = f"{data_dir}/{scale_dir}"
     streamed = stream_jobs.ingest_topic_stream(spark, folder)
     trips, rejects = ingest.topic_trip_frames(read_table(spark, folder, "trip_messages"))
     batch = ingest.trip_rows(trips, ["partition", "offset", "upload_id"])
