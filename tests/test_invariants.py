@@ -51,3 +51,14 @@ def test_ids_unique_and_dense(spark, data_dir):
     lines_df = read_table(spark, f"{data_dir}/odd", "upload_lines")
     ids = [r.id for r in ranking.assign_ids(lines_df, ["upload_id", "line_no"], buckets=16).collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_positions_number_a_null_group(spark):
+    df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2), ("a", 5), ("b", 4)], "g string, v int")
+    got = sorted(
+        ((r.g, r.v, r.pos) for r in ranking.positions(df.repartition(3), ["v"], "pos", group=["g"]).collect()),
+        key=repr,
+    )
+    assert got == sorted([(None, 1, 1), (None, 3, 2), ("a", 2, 1), ("a", 5, 2), ("b", 4, 1)], key=repr)
+    flat = sorted(r.pos for r in ranking.positions(df, ["v"], "pos").collect())
+    assert flat == [1, 2, 3, 4, 5]

@@ -62,14 +62,14 @@ def positions(
         .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .drop("_n")
     )
-    if not group:
-        # One row per partition: a proven bound, safe to broadcast.
-        offsets = F.broadcast(offsets)
-    return (
-        marked.join(offsets, keys)
-        .withColumn(pos_col, (F.col("_before") + F.col("_seq") - F.col("_first") + 1))
-        .drop("_pid", "_seq", "_first", "_before")
-    )
+    # One row per partition without groups: a proven bound, safe to broadcast.
+    right = offsets if group else F.broadcast(offsets)
+    # Null-safe keys, so a null group is numbered like any other.
+    same_key = [marked[k].eqNullSafe(right[k]) for k in keys]
+    joined = marked.join(right, same_key).drop(*[right[k] for k in keys])
+    return joined.withColumn(
+        pos_col, F.col("_before") + F.col("_seq") - F.col("_first") + 1
+    ).drop("_pid", "_seq", "_first", "_before")
 
 
 def assign_ids(
