@@ -225,4 +225,7 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """
     slim = measure(docs.select("text", "lang", "source")).drop("text")
     cutoffs = stage_rows(fit_cutoffs(slim))
-    return judge(measure(docs), cutoffs).where("kept").select(*docs.columns)
+    # The row number keeps the optimizer from moving the filter below the
+    # measures, where it would repeat their work once for each mention.
+    numbered = measure(docs).withColumn("_row", F.monotonically_increasing_id())
+    return judge(numbered, cutoffs).where("kept AND _row >= 0").select(*docs.columns)
