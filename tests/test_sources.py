@@ -1,4 +1,4 @@
-"""Landed upload files, the optional H3 cells and the JDBC projection."""
+"""Landed upload files and the JDBC projection."""
 
 from __future__ import annotations
 
@@ -36,20 +36,6 @@ def test_landed_files_become_tagged_lines(spark, scratch_dir):
     assert sorted(judged.values(), key=str) == sorted(["field_count", None, None], key=str)
 
 
-def test_h3_cells_need_the_package(spark):
-    from wayfarer.operators.enrich import with_h3_cells
-
-    trips = spark.createDataFrame([(1, "R", None, None, None, None, "s", (7.6, 45.0), (7.7, 45.1))], TRIP)
-    import importlib.util
-
-    if importlib.util.find_spec("h3") is None:
-        with pytest.raises(ImportError):
-            with_h3_cells(trips)
-    else:
-        row = with_h3_cells(trips).first()
-        assert row.origin_cell is not None
-
-
 def test_jdbc_rows_are_flat(spark):
     when = dt.datetime(2024, 1, 1, 9, 30, 0, 123456)
     trips = spark.createDataFrame(

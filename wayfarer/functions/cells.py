@@ -23,29 +23,3 @@ def grid_cell(point: Column, per_degree: int = CELLS_PER_DEGREE) -> Column:
     lat_index = F.floor(point["lat"] * F.lit(n)) + F.lit(90 * per_degree)
     lon_index = F.floor(point["lon"] * F.lit(n)) + F.lit(180 * per_degree)
     return (lat_index * F.lit(360 * per_degree + 1) + lon_index).cast("long")
-
-
-def h3_cell_udf(resolution: int = 7):
-    """A vectorised H3 cell function over ``(lat, lon)`` columns.
-
-    Needs the public ``h3`` package on every executor; raises ImportError
-    when it is missing.  H3 takes latitude first.
-    """
-    import importlib
-
-    import pandas as pd
-
-    importlib.import_module("h3")  # fail early on the driver when absent
-
-    @F.pandas_udf("long")
-    def h3_cell(lat: pd.Series, lon: pd.Series) -> pd.Series:
-        import h3 as _h3
-
-        to_cell = getattr(_h3, "latlng_to_cell", None) or getattr(_h3, "geo_to_h3")
-        out = [
-            None if pd.isna(a) or pd.isna(o) else int(to_cell(a, o, resolution), 16)
-            for a, o in zip(lat, lon)
-        ]
-        return pd.Series(out, dtype="Int64")
-
-    return h3_cell

@@ -27,7 +27,7 @@ def jitter_steps(trip_id: Column, axis: int, seed: int = DEFAULT_SEED, copy: Col
     """The integer ``d`` in 20..100 for one coordinate."""
     copy_col = copy if isinstance(copy, Column) else F.lit(copy)
     mixed = (
-        trip_id.cast("long") * 48271
+        F.pmod(trip_id.cast("long"), F.lit(MODULUS)) * 48271  # reduced first: any id fits
         + copy_col.cast("long") * 69621
         + F.lit(axis * 40692 + seed * 16807)
     )

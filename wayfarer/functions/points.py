@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.times import MATCH_MARK, is_marked
 
 WKT_POINT_PATTERN = (
-    r"(?i)^\s*(?:SRID=4326;)?POINT\s*\(\s*([-+.\de]+)\s+([-+.\de]+)\s*\)\s*$"
+    r"(?i)^\s*(?:SRID=4326;)?POINT\s*\(\s*([-+.\de]+)\s+([-+.\de]+)\s*\)\s*\z"
 )
 
 
@@ -32,10 +32,6 @@ def point_from_parts(parts: Column, matched: Column) -> Column:
 _NUMBERS = MATCH_MARK + "$1 $2"
 
 
-def point_parts(text: Column) -> Column:
-    return F.split(F.substring(F.regexp_replace(text, WKT_POINT_PATTERN, _NUMBERS), 2, 1 << 30), " ", -1)
-
-
 def with_wkt_point(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: the point parsed from column ``text`` (null when refused).
 
@@ -54,11 +50,6 @@ def with_wkt_point(df: DataFrame, text: str, out: str) -> DataFrame:
     ).drop("_point_rewritten", "_point_parts", "_point_ok")
 
 
-def parse_wkt_point(text: Column) -> Column:
-    """Single-expression form of :func:`with_wkt_point`, for one-off use."""
-    return point_from_parts(point_parts(text), text.rlike(WKT_POINT_PATTERN))
-
-
 def flat_coordinates(prefix: str, point: Column) -> list[Column]:
     """``<prefix>_lon`` and ``<prefix>_lat``; both null for a null point."""
     return [point["lon"].alias(f"{prefix}_lon"), point["lat"].alias(f"{prefix}_lat")]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 TRIP_TIME_PATTERN = (
     r"(?s)^(\d{4}-\d{2}-\d{2})"
     r"(?:.(\d{2})(?::(\d{2})(?::(\d{2})(?:\.(\d{3}(?:\d{3})?))?)?)?"
-    r"(?:([+-])(\d{2}):(\d{2})(?::(\d{2}))?)?)?$"
+    r"(?:([+-])(\d{2}):(\d{2})(?::(\d{2}))?)?)?\z"
 )
 
 # A match is rewritten to a marker character followed by the nine groups.

@@ -20,15 +20,20 @@ from wayfarer.schema import MAX_TEXT_LENGTH, RAW_FIELDS
 
 CSV_SCHEMA = ", ".join(f"{name} STRING" for name in RAW_FIELDS)
 
+# A null is written as a character that no line holds, so a quoted empty field
+# stays an empty string while an unquoted one is null.
+CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0002", "maxCharsPerColumn": "-1"}
+
 # A quoted field at the start of a field: its commas do not separate fields.
-_QUOTED_FIELD = r'(^|,)"(?:[^"]|"")*"'
+# Possessive, so that a field of any length is matched without recursion.
+_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"'
 
 
 def judge_csv_records(lines: DataFrame) -> DataFrame:
     """Data records of each upload with parsed fields and ``reject_reason``."""
     text = strip_cr(F.col("value"))
     records = lines.where((F.col("line_no") != 1) & (text != "")).withColumn("_text", text)
-    fields = F.from_csv(F.col("_text"), CSV_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"})
+    fields = F.from_csv(F.col("_text"), CSV_SCHEMA, CSV_OPTIONS)
     field_count = F.size(F.split(F.regexp_replace("_text", _QUOTED_FIELD, "$1"), ",", -1))
     parsed = records.select(
         "upload_id",

@@ -142,22 +142,6 @@ FROM p
 """
 
 
-def with_h3_cells(trips: DataFrame, resolution: int = 7) -> DataFrame:
-    """``(id, origin_cell, destination_cell)`` as H3 cells of ``resolution``.
-
-    Uses the public ``h3`` package through a vectorised (Arrow) UDF, so it
-    must be installed on every executor; raises ImportError when it is not.
-    """
-    from wayfarer.functions.cells import h3_cell_udf
-
-    h3_cell = h3_cell_udf(resolution)
-    return trips.select(
-        "id",
-        h3_cell(F.col("origin_coord.lat"), F.col("origin_coord.lon")).alias("origin_cell"),
-        h3_cell(F.col("destination_coord.lat"), F.col("destination_coord.lon")).alias("destination_cell"),
-    )
-
-
 def project_trips(
     trips: DataFrame,
     keep: list[str] | None = None,

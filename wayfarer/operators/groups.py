@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.cells import grid_cell
 from wayfarer.functions.times import hour_of_day
 from wayfarer.operators.enrich import CELL_SQL
+from wayfarer.session import ensure_checkpoint_dir
 
 # log2 of the HLL sketch size: 2**14 buckets, a relative standard error of
 # about 0.8 percent, so a 5 percent bound is over six standard errors.
@@ -22,6 +23,8 @@ SKETCH_LG_K = 14
 # Groups whose estimate is at or below this are recounted exactly, which makes
 # every true count up to 100 exact whatever the sketch's error.
 EXACT_BELOW = 200
+# Lists of small groups up to this length are broadcast.
+BROADCAST_GROUPS = 100_000
 
 _KEY = ["origin_cell", "destination_cell", "hour_day"]
 
@@ -109,20 +112,28 @@ FROM (
 """
 
 
-def approx_distinct_per_group(rows: DataFrame, group: str, value, out: str) -> DataFrame:
-    """Distinct ``value`` count per ``group``: a sketch, made exact when small.
+def sketched_distinct(rows: DataFrame, group: str, value, out: str) -> DataFrame:
+    """Estimated distinct ``value`` count per ``group``.
 
     Each map task folds its rows into one HLL sketch per group (a few
     kilobytes, whatever the number of rows), and only the sketches shuffle.
-    Groups whose estimate is small are recounted exactly: only their rows
-    pass the semi-join, so the exact pass costs little where the sketch
-    matters least.  ``value`` must be a BIGINT, INT or STRING column.
+    ``value`` must be a BIGINT, INT or STRING column.
+    """
+    return rows.groupBy(group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_LG_K)).alias(out))
+
+
+def approx_distinct_per_group(rows: DataFrame, group: str, value, out: str) -> DataFrame:
+    """Distinct ``value`` count per ``group``: a sketch, made exact when small.
+
+    Groups whose estimate is small are recounted exactly.  Only their rows pass
+    the semi-join; the groups are broadcast unless there are very many.
     """
     keyed = rows.select(group, value.alias("_v"))
-    sketched = keyed.groupBy(group).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("_v", SKETCH_LG_K)).alias("_approx")
-    )
+    ensure_checkpoint_dir(rows.sparkSession)
+    sketched = sketched_distinct(keyed, group, F.col("_v"), "_approx").checkpoint()
     small = sketched.where(F.col("_approx") <= EXACT_BELOW).select(group)
+    if small.count() <= BROADCAST_GROUPS:
+        small = F.broadcast(small)
     exact = (
         keyed.join(small, group, "left_semi")
         .distinct()
@@ -159,7 +170,9 @@ def approx_similar_group_count(trips: DataFrame) -> DataFrame:
     """Estimated distinct similar-trip keys per region."""
     keys = similar_trip_keys(trips)
     packed = packed_group_key(F.col("origin_cell"), F.col("destination_cell"), F.col("hour_day"))
-    return approx_distinct_per_group(keys, "region", packed, "approx_groups")
+    return sketched_distinct(keys, "region", packed, "approx_groups").select(
+        "region", F.col("approx_groups").cast("long")
+    )
 
 
 def trip_content_duplicates(trips: DataFrame) -> DataFrame:

@@ -113,17 +113,16 @@ SELECT t.id, t.region, t.datetime, t.datasource FROM trip t JOIN top USING (regi
 def latest_trips_per_region(trips: DataFrame) -> DataFrame:
     """All trips at their region's latest time, ties included.
 
-    Joins the trips back to the per-region maxima on ``(region, datetime)``.
-    Both columns are join keys, so the rows of a hot region spread over many
-    partitions; adaptive execution broadcasts the maxima when they are small.
+    One scan: the trips of a region are ranked by falling time and those of
+    rank 1 stay.  Spark cuts each task's rows to those ranks before the shuffle,
+    so a hot region moves a few rows for each task.
     """
-    latest = (
-        region_latest_time(trips)
-        .where(F.col("max_date").isNotNull())
-        .withColumnRenamed("max_date", "datetime")
-    )
-    return trips.join(latest, ["region", "datetime"]).select(
-        "id", "region", "datetime", "datasource"
+    newest = Window.partitionBy("region").orderBy(F.desc("datetime"))
+    return (
+        trips.where(F.col("datetime").isNotNull())
+        .select("id", "region", "datetime", "datasource", F.rank().over(newest).alias("_rank"))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
     )
 
 

@@ -1,9 +1,9 @@
 """Stand-in trips: seeded jitter and expansion to a target row count.
 
 The expansion proves the jobs at sizes the stored data does not reach.  Each
-trip row generates its own copies with ``explode(sequence(...))``, so the
-work stays in the partition that holds the trip: no cross join, no shuffle
-beyond numbering the trips once by id.
+trip first makes one row for each run of copies, those rows are spread over the
+cluster, and each then makes the copies of its run.  So a hundred trips grow to
+millions over many tasks, and no cross join is needed.
 """
 
 from __future__ import annotations
@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from wayfarer.functions.jitter import AXES, DEFAULT_SEED, jittered
 from wayfarer.operators.ranking import positions
 
+# Copies of a trip that one row stands for while rows are spread.
+RUN_COPIES = 1000
+# Rows that one task makes, about.
+TASK_ROWS = 2_000_000
+
 SCALED_SCHEMA = (
     "id BIGINT, source_id BIGINT, copy INT, region STRING, datetime TIMESTAMP, datasource STRING, "
     "origin_lon DOUBLE, origin_lat DOUBLE, destination_lon DOUBLE, destination_lat DOUBLE"
@@ -66,9 +71,14 @@ def scale_out_trips(trips: DataFrame, target_rows: int | None = None, seed: int
         "_ord",
     ).withColumn("_ord", F.col("_ord") - 1)
     copies = F.ceil((F.lit(n) - F.col("_ord")) / F.lit(m)).cast("int")
-    expanded = numbered.where(F.col("_ord") < n).withColumn(
-        "copy", F.explode(F.sequence(F.lit(0), copies - 1))
+    runs = numbered.where(F.col("_ord") < n).withColumns(
+        {"_last": copies - 1, "_run": F.explode(F.sequence(F.lit(0), copies - 1, F.lit(RUN_COPIES)))}
     )
+    if n > RUN_COPIES * m:
+        tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        runs = runs.repartition(max(tasks, n // TASK_ROWS), "_ord", "_run")
+    run_end = F.least(F.col("_run") + (RUN_COPIES - 1), F.col("_last"))
+    expanded = runs.withColumn("copy", F.explode(F.sequence(F.col("_run"), run_end)))
     shifted = {
         name: F.when(F.col("copy") == 0, F.col(f"{point}.{axis}")).otherwise(
             jittered(F.col(f"{point}.{axis}"), F.col("id"), AXES[name], seed, F.col("copy"))

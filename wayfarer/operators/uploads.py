@@ -24,11 +24,11 @@ SELECT DISTINCT upload_id, filename, received_at FROM uploads
 
 
 def upload_counts(judged: DataFrame) -> DataFrame:
-    """Per upload: non-header lines (``count``), accepted and rejected.
+    """Per upload: queued (non-header) lines as ``count``, accepted and rejected.
 
-    Every upload with at least one line appears, even one made only of
-    header lines (count 0), because the uploads are listed before headers are
-    dropped.  ``count = accepted + rejected`` by construction.
+    Header lines are among the judged rows, so an upload made only of
+    header lines appears with zeros.  ``count = accepted + rejected`` by
+    construction.
     """
     queued = ~F.col("is_header")
     return judged.groupBy("upload_id").agg(
@@ -87,7 +87,7 @@ def trip_messages_for_lines(lines: DataFrame, topic: str = DEFAULT_TOPIC) -> Dat
         "upload_id",
         "line_no",
         F.lit(None).cast("binary").alias("key"),
-        F.encode("value", "UTF-8").alias("value"),
+        F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         headers.alias("headers"),
     )

@@ -131,6 +131,11 @@ FROM r
 """
 
 
+def _degree(coordinate: str, most: int) -> Column:
+    """The one-degree cell of a coordinate; all beyond ``most`` share the outermost."""
+    return F.floor(F.greatest(F.least(F.col(coordinate), F.lit(float(most))), F.lit(float(-most))))
+
+
 def weekly_average_areas(trips: DataFrame, areas: DataFrame) -> DataFrame:
     """Weekly average trips of every named area, a box or a region.
 
@@ -161,8 +166,8 @@ def weekly_average_areas(trips: DataFrame, areas: DataFrame) -> DataFrame:
         areas.where(is_box)
         .select(
             "area_id", *bounds,
-            F.explode(F.sequence(F.floor("xmin"), F.floor("xmax"))).alias("cx"),
-            F.floor("ymin").alias("y0"), F.floor("ymax").alias("y1"),
+            F.explode(F.sequence(_degree("xmin", 180), _degree("xmax", 180))).alias("cx"),
+            _degree("ymin", 90).alias("y0"), _degree("ymax", 90).alias("y1"),
         )
         .select("area_id", *bounds, "cx", F.explode(F.sequence("y0", "y1")).alias("cy"))
     )
@@ -171,8 +176,8 @@ def weekly_average_areas(trips: DataFrame, areas: DataFrame) -> DataFrame:
     keyed_trips = dated.where(
         F.col("origin_coord").isNotNull() & F.col("destination_coord").isNotNull()
     ).select(
-        F.floor(F.col("origin_coord.lon")).alias("cx"),
-        F.floor(F.col("origin_coord.lat")).alias("cy"),
+        _degree("origin_coord.lon", 180).alias("cx"),
+        _degree("origin_coord.lat", 90).alias("cy"),
         "origin_coord",
         "destination_coord",
     )

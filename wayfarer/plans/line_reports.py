@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.operators import lines as line_ops
 from wayfarer.operators import validate
-from wayfarer.session import prepare
+from wayfarer.session import new_run_dir, prepare
 from wayfarer.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return validate.spread_for_cpu(read_table(prepare(spark), folder, "upload_lines"))
+    return read_table(prepare(spark), folder, "upload_lines")
 
 
 def read_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +39,10 @@ def with_trip_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return validate.validate_trips(_lines(spark, folder))
+    """Judge every line, keep the rejected ones in a table, return the judgements."""
+    out = new_run_dir(spark, "validate_trips")
+    validate.write_judgements(_lines(spark, folder), out)
+    return spark.read.parquet(f"{out}/judgements").select("upload_id", "line_no", "reject_reason")
 
 
 def reject_report(spark: SparkSession, folder: str) -> DataFrame:

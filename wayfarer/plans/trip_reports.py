@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.operators import enrich, groups, regions, scale, spatial, weekly
+from wayfarer.operators import coverage, enrich, groups, lengths, regions, scale, spatial, weekly
 from wayfarer.schema import TRIP
 from wayfarer.session import new_run_dir, prepare
 from wayfarer.sources.tables import read_table, scan_trips as scan_trip_table
@@ -162,3 +162,11 @@ def scale_out_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.weekly_hourly_trip_counts(_trips(spark, folder))
+
+
+def datasource_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.datasource_coverage(_trips(spark, folder))
+
+
+def region_trip_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    return lengths.region_trip_lengths(_trips(spark, folder))

@@ -39,8 +39,3 @@ def write_trips_jdbc(
     """Append ``trips`` to ``table`` at ``url``, points flattened."""
     options = {"batchsize": str(batch_size), **(properties or {})}
     flat_trips(trips).write.mode("append").jdbc(url, table, properties=options)
-
-
-def read_trips_jdbc(spark, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a delivered trips table back, columns in delivery order."""
-    return spark.read.jdbc(url, table, properties=properties or {}).select(*JDBC_COLUMNS)

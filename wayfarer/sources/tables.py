@@ -27,25 +27,25 @@ def scan_trips(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "trip").select(*schema.TRIP.fieldNames())
 
 
+# Files that one micro-batch of a stored table reads at most.
+FILES_PER_TRIGGER = 256
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
     name: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Read a stored table as a stream of newly landed files.
+    """Read a stored table, a single file or a folder of files, as a stream.
 
-    The file source needs a directory, so the folder is watched and only the
-    table's own files are admitted.  A landing folder that receives many
-    files of one table can be watched the same way.
+    The file source refuses the path of a single file but takes a pattern, so
+    the table's path is written as a pattern that only it matches.
     """
-    reader = (
-        spark.readStream.schema(schema.TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema.TABLES[name])
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(
+        f"{folder.rstrip('/')}/{name}.parque[t]"
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
 
 
 def stream_folder(
