@@ -6,8 +6,8 @@ model predicts a character from up to four before it; the counts of a longer
 context are smoothed with the prediction of the next shorter one, so a context
 never seen falls back by itself.  A URL's score is the difference of its log
 likelihoods by character.  The cutoff is calibrated on URLs that the models
-haven't seen: whatever falls below it looks at least as bad as the typical
-blocked URL, and almost no allowed one does.
+haven't seen: it lies halfway between the typical blocked URL and the score that
+almost all allowed ones reach.
 
 Everything is counted and joined by built-in functions.
 """
@@ -124,10 +124,11 @@ def score_urls(urls: DataFrame, labelled: DataFrame) -> DataFrame:
 def _calibrated(scored: DataFrame) -> float | None:
     """The score below which a URL is blocked; null without URLs of both kinds."""
     score = F.col("score")
-    return scored.agg(
-        F.percentile_approx(F.when(F.col("allowed"), score), LOST_SHARE, 10_000).alias("allowed"),
-        F.percentile_approx(F.when(~F.col("allowed"), score), 0.5, 10_000).alias("blocked"),
-    ).select(F.when(F.col("allowed").isNotNull() & F.col("blocked").isNotNull(), F.least("allowed", "blocked"))).first()[0]
+    allowed, blocked = scored.agg(
+        F.percentile_approx(F.when(F.col("allowed"), score), LOST_SHARE, 10_000),
+        F.percentile_approx(F.when(~F.col("allowed"), score), 0.5, 10_000),
+    ).first()
+    return None if allowed is None or blocked is None else min(allowed, (allowed + blocked) / 2)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
