@@ -1,4 +1,4 @@
-"""Spatial cells: a square longitude/latitude grid, and H3 where installed.
+"""Spatial cells: a square longitude/latitude grid.
 
 The grid has ``n`` cells per degree (50 by default, about 2.2 km by 1.4 km at
 50 degrees north).  A point's cell id is
