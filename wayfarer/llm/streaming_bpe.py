@@ -75,6 +75,9 @@ class Merges:
             pair = names[left], names[right]
             self.ranks[pair] = rank
             self.halves.setdefault(names[left + right], pair)
+        self.partners: dict[int, dict[int, int]] = {}  # of a left piece: right pieces and ranks
+        for (left, right), rank in self.ranks.items():
+            self.partners.setdefault(left, {})[right] = rank
         self.edges: tuple[dict, dict] = {}, {}
         self.known_pairs: dict[tuple[int, int], bool] = {}
         # Tokens that their own bytes aren't merged to never occur.
@@ -103,10 +106,11 @@ class Merges:
         It does if both pieces still stand when its turn comes.  Merges of one
         rank are applied from left to right.
         """
-        ranks, firsts = self.ranks, self._edge(right, 0)
+        firsts = self._edge(right, 0)
         for a, until_a in self._edge(left, 1):
-            for b, until_b in firsts:
-                rank = ranks.get((a, b))
+            partners = self.partners.get(a)
+            for b, until_b in firsts if partners else ():
+                rank = partners.get(b)
                 if rank is not None and rank < until_a and rank <= until_b and rank < before:
                     return True
         return False
@@ -149,11 +153,18 @@ class Encoder:
         self.before = NOTHING
 
     def _last_token(self, end: int) -> int:
-        ids, rest, last, may_follow = self.merges.ids, self.rest, self.last, self.merges.may_follow
-        for start in range(max(0, end - self.merges.lookahead), end):
+        merges, rest, last = self.merges, self.rest, self.last
+        ids, pairs = merges.ids, merges.known_pairs
+        for start in range(max(0, end - merges.lookahead), end):
             token = ids.get(rest[start:end])
-            if token is not None and (left := last[start] if start else self.before) != NO_SPLIT:
-                if left == NOTHING or may_follow(left, token):
+            if token is None:
+                continue
+            left = last[start] if start else self.before
+            if left == NOTHING:
+                return token
+            if left != NO_SPLIT:
+                fits = pairs.get((left, token))
+                if fits or fits is None and merges.may_follow(left, token):
                     return token
         return NO_SPLIT
 
