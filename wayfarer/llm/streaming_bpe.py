@@ -8,8 +8,8 @@ it possible to find that split from left to right:
 * A row of tokens is such a split exactly when each two neighbours are, that
   is, when no merge would join pieces across their border.
 
-So for each position the encoder keeps the last token of the text up to there,
-found among the tokens that end there.  Whatever follows, the next border lies
+So for a position the encoder finds the last token of the text up to there among
+the tokens that end there, looking at earlier positions only where one begins.  Whatever follows, the next border lies
 within the longest token's length, which is the merge list's lookahead.  Tokens
 on which all splits ending there agree can't change any more and are emitted,
 and only the undecided rest is kept.
@@ -136,21 +136,20 @@ class Encoder:
     def __init__(self, merges: Merges) -> None:
         self.merges = merges
         self.rest = b""  # bytes after the last emitted token
-        self.last: list[int] = [NOTHING]  # last token of the split up to each position of the rest
+        self.last: dict[int, int] = {}  # last token of the split up to a position of the rest, where looked up
         self.before = NOTHING  # the last emitted token
 
     def feed(self, data: bytes) -> Iterator[int]:
         longest = self.merges.lookahead
         for start in range(0, len(data), longest):
             self.rest += data[start : start + longest]
-            for end in range(len(self.last), len(self.rest) + 1):
-                self.last.append(self._last_token(end))
             if len(self.rest) > 2 * longest:
                 yield from self._emit(self._agreed_border())
 
-    def finish(self) -> Iterator[int]:
-        yield from self._emit(len(self.rest))
+    def finish(self) -> list[int]:
+        tokens = self._emit(len(self.rest))
         self.before = NOTHING
+        return tokens
 
     def _last_token(self, end: int) -> int:
         merges, rest, last = self.merges, self.rest, self.last
@@ -159,18 +158,23 @@ class Encoder:
             token = ids.get(rest[start:end])
             if token is None:
                 continue
-            left = last[start] if start else self.before
-            if left == NOTHING:
-                return token
+            left = last.get(start) if start else self.before
+            if left is None:
+                left = self._last_token(start)
             if left != NO_SPLIT:
-                fits = pairs.get((left, token))
+                fits = left == NOTHING or pairs.get((left, token))
                 if fits or fits is None and merges.may_follow(left, token):
+                    last[end] = token
                     return token
+        last[end] = NO_SPLIT
         return NO_SPLIT
 
     def _agreed_border(self) -> int:
         """The last border that all splits share which may still go on."""
         end = len(self.rest)
+        for position in range(1, end + 1):  # in order, so that none has to look far back
+            if position not in self.last:
+                self._last_token(position)
         borders = {i for i in range(end - self.merges.lookahead + 1, end + 1) if self.last[i] != NO_SPLIT}
         while len(borders) > 1:
             latest = max(borders)
@@ -178,15 +182,19 @@ class Encoder:
             borders.add(latest - len(self.merges.contents[self.last[latest]]))
         return borders.pop()
 
-    def _emit(self, border: int) -> Iterator[int]:
+    def _emit(self, border: int) -> list[int]:
         tokens, at = [], border
         while at:
-            tokens.append(self.last[at])
-            at -= len(self.merges.contents[self.last[at]])
+            token = self.last.get(at)
+            if token is None:
+                token = self._last_token(at)
+            tokens.append(token)
+            at -= len(self.merges.contents[token])
         if tokens:
             self.before = tokens[0]
-            self.rest, self.last = self.rest[border:], [NOTHING, *self.last[border + 1 :]]
-        yield from reversed(tokens)
+            self.rest = self.rest[border:]
+            self.last = {i - border: token for i, token in self.last.items() if i > border}
+        return tokens[::-1]
 
 
 class Transducer:
@@ -218,7 +226,8 @@ class Transducer:
 
     def _encode_part(self, part: str) -> bytes:
         encoder = Encoder(self.merges)
-        ids = np.fromiter((i for step in (encoder.feed(part.encode()), encoder.finish()) for i in step), "<u4").tobytes()
+        early = np.fromiter(encoder.feed(part.encode()), "<u4").tobytes()
+        ids = early + np.array(encoder.finish(), "<u4").tobytes()
         if len(part) <= LONGEST_KEPT:
             self.known[part] = ids
         return ids
