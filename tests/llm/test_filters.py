@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wayfarer.llm import chat, page_text, quality, sharding, url_filter, word_model
 
@@ -43,6 +44,19 @@ def test_cutoffs_follow_each_source(spark):
     assert [r.id for r in judged.where("NOT kept").collect()] == ["prose0"]
 
 
+def _kept_by_symbols(spark, symbols):
+    """Which texts of 100 words are kept, given how many of them are symbols."""
+    rows = [(i, " ".join(["|"] * n + [f"w{i}v{k}" for k in range(100 - n)]), "en", "s") for i, n in enumerate(symbols)]
+    measured = quality.measure(spark.createDataFrame(rows, "id long, text string, lang string, source string"))
+    # Symbols side by side are repeated words too; only their share matters here.
+    measured = measured.withColumns({"n_repeat_words": F.lit(0), "repeat_share": F.lit(0.0)})
+    return {r.id for r in quality.judge(measured, quality.fit_cutoffs(measured)).where("kept").collect()}
+
+
+def test_few_symbols_stand_out_where_there_are_none(spark):
+    assert _kept_by_symbols(spark, [9, 1] + [0] * 148) == set(range(1, 150))
+
+
 def test_rules_and_character_models(spark):
     urls = [f"http://good{i}.org/story/{i}" for i in range(60)] + [f"http://x{i}.com/de/win-cash-{i}" for i in range(60)]
     odd = [None, "", "no scheme", "HTTP://A.Example.ORG/es/1?x", "http://q.com?p=/fr/", "http://example.org/en/12#a"]

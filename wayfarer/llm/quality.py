@@ -32,14 +32,20 @@ MAX_REPEAT_PERCENT = 50
 BULK = (0.5, 0.75)
 REACH = 4.0
 
-# No cutoff is ever stricter than these shares, so that ordinary variation in
-# a very uniform group rejects nothing.
-LEAST_CUTOFF = {
-    "symbol_share": 0.1,
-    "dup_line_share": 0.4,
-    "repeat_share": 0.4,
+# The shares that are compared, what each one counts, and how many of those a
+# single event adds: a run of three words that occurs twice repeats six.
+SHARES = {
+    "symbol_share": ("n_symbols", 1),
+    "dup_line_share": ("n_dup_lines", 1),
+    "repeat_share": ("n_repeat_words", 6),
 }
 
+# A share may exceed its cutoff by so many standard errors, since one repeated
+# line in a text of three says little.  Long texts get as much room as one of
+# ``TYPICAL`` words or lines, because chance repetitions grow with the length.
+ERRORS = 2.5
+TYPICAL = 300
+
 # Groups with fewer documents than this use the merged sketch of their
 # language, and languages with fewer use the sketch of the whole table.
 MIN_GROUP = 100
@@ -54,7 +60,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A null text counts as empty.  Added columns: ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and the shares named in
-    ``LEAST_CUTOFF`` (zero for a text without words).
+    ``SHARES`` (zero for a text without words).
     """
     body = F.coalesce(F.col(text), F.lit(""))
     split = docs.withColumn("_words", F.array_remove(F.split(body, f"[{SPACE}]+"), ""))
@@ -144,7 +150,7 @@ def fit_cutoffs(measured: DataFrame, lang: str = "lang", source: str = "source")
     those of all languages, are merged for groups too small to judge alone.
     Null languages and sources are groups like any other.
     """
-    names = list(LEAST_CUTOFF)
+    names = list(SHARES)
     groups = measured.groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source")).agg(
         F.count(F.lit(1)).alias("_n"), *[F.kll_sketch_agg_double(m).alias(m) for m in names]
     )
@@ -178,15 +184,19 @@ def _cutoffs(sketches: DataFrame, prefix: str) -> DataFrame:
         *keys,
         F.col("_n").alias(f"{prefix}_n"),
         *[
-            F.greatest(
-                F.lit(least),
-                at(m, F.lit(upper)) + REACH * (at(m, F.lit(upper)) - at(m, F.lit(middle))),
-            ).alias(f"{prefix}_{m}")
-            for m, least in LEAST_CUTOFF.items()
+            (at(m, F.lit(upper)) + REACH * (at(m, F.lit(upper)) - at(m, F.lit(middle)))).alias(f"{prefix}_{m}")
+            for m in SHARES
         ],
     )
 
 
+def _beyond_chance(share: str) -> Column:
+    """The part of a share that its standard errors don't explain."""
+    part, event = SHARES[share]
+    of_one = F.greatest(F.try_divide(F.col(share), F.col(part)), F.lit(1 / TYPICAL))
+    return F.col(share) - ERRORS * F.sqrt(event * F.col(share) * of_one)
+
+
 def judge(measured: DataFrame, cutoffs: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Add ``base_failed`` and ``kept`` by joining each document's cutoffs."""
     if cutoffs.count() <= BROADCAST_ROWS:
@@ -200,11 +210,11 @@ def judge(measured: DataFrame, cutoffs: DataFrame, lang: str = "lang", source: s
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
     outside = F.lit(False)
-    for m in LEAST_CUTOFF:
-        outside = outside | (F.col(m) > F.col(f"_max_{m}"))
+    for m in SHARES:
+        outside = outside | (_beyond_chance(m) > F.col(f"_max_{m}"))
     return joined.withColumns({
         "base_failed": failed, "kept": ~failed & ~F.coalesce(outside, F.lit(False))
-    }).drop("_lang", "_source", *[f"_max_{m}" for m in LEAST_CUTOFF])
+    }).drop("_lang", "_source", *[f"_max_{m}" for m in SHARES])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +223,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     measured = stage_rows(measure(docs).drop("text"))
     return judge(measured, fit_cutoffs(measured)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "kept", *LEAST_CUTOFF,
+        "base_failed", "kept", *SHARES,
     )
 
 
