@@ -57,6 +57,10 @@ def test_few_symbols_stand_out_where_there_are_none(spark):
     assert _kept_by_symbols(spark, [9, 1] + [0] * 148) == set(range(1, 150))
 
 
+def test_junk_in_a_third_of_a_source_does_not_raise_its_cutoff(spark):
+    assert _kept_by_symbols(spark, [30] * 50 + [0] * 100) == set(range(50, 150))
+
+
 def test_rules_and_character_models(spark):
     urls = [f"http://good{i}.org/story/{i}" for i in range(60)] + [f"http://x{i}.com/de/win-cash-{i}" for i in range(60)]
     odd = [None, "", "no scheme", "HTTP://A.Example.ORG/es/1?x", "http://q.com?p=/fr/", "http://example.org/en/12#a"]

@@ -28,8 +28,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 # Quantiles that describe the bulk of a group, and how many times their
-# distance a document may lie above the upper one.
-BULK = (0.5, 0.75)
+# distance a document may lie above the upper one.  Neither lies above the
+# median, so junk can't raise the cutoff until it is half of a group.
+BULK = (0.25, 0.5)
 REACH = 4.0
 
 # The shares that are compared, what each one counts, and how many of those a
@@ -177,14 +178,14 @@ def fit_cutoffs(measured: DataFrame, lang: str = "lang", source: str = "source")
 
 
 def _cutoffs(sketches: DataFrame, prefix: str) -> DataFrame:
-    middle, upper = BULK
+    lower, upper = BULK
     at = F.kll_sketch_get_quantile_double
     keys = [c for c in sketches.columns if c in ("_lang", "_source")]
     return sketches.select(
         *keys,
         F.col("_n").alias(f"{prefix}_n"),
         *[
-            (at(m, F.lit(upper)) + REACH * (at(m, F.lit(upper)) - at(m, F.lit(middle)))).alias(f"{prefix}_{m}")
+            (at(m, F.lit(upper)) + REACH * (at(m, F.lit(upper)) - at(m, F.lit(lower)))).alias(f"{prefix}_{m}")
             for m in SHARES
         ],
     )
