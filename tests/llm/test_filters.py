@@ -97,6 +97,17 @@ def test_main_text_of_a_page(spark):
     assert found[2] == "" and found[4] == "deep"
 
 
+def test_an_article_in_a_wrapper_with_a_misleading_name_is_found():
+    article = "<h1>Title</h1>" + "<p>One, two, three and more.</p>" * 3
+    text = "Title" + " One, two, three and more." * 3
+    side = '<div class="sidebar"><p>Other things</p></div>'
+    for start, end in (('<div class="page has-sidebar">', "</div>"), ("<form id=aspnet>", "</form>")):
+        assert page_text.main_text(f"<body>{start}<div>{article}</div>{side}{end}</body>") == text
+    talk = '<div id="comments">' + "<p>Great, great, great</p>" * 30 + "</div>"
+    assert page_text.main_text(f"<article>{article}{talk}</article>") == text
+    assert page_text.main_text('<p>Before <span class="share">Share</span> after</p>') == "Before after"
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yes"), (1, 2, "bob", "Yes"), (1, 300, "ann", None), (None, None, None, "x")]
     found = chat.rotate_speakers(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()

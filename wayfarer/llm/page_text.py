@@ -5,7 +5,9 @@ all elements around it, a little less at each level and discounted by the share
 of the paragraph that is link text.  The container with the most points is the
 tightest one around nearly all of the article; it is kept, with those of its
 siblings that earn enough themselves.  Elements that are no article text by
-their kind or name, such as menus and adverts, are left out from the start.
+their kind, such as menus, are left out from the start.  Forms and elements with
+a name such as ``sidebar`` are left out too, unless they are wrapped around most
+of the page.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ HIDDEN = re.compile(r"(?:\A|\s)hidden(?:\s|=|\Z)|aria-hidden\s*=\s*[\"']?true|di
 # Elements whose content is no markup, and ones without content.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-LEFT_OUT = RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+LEFT_OUT = RAW | {"head", "nav", "header", "footer", "aside", "button", "select", "dialog", "menu"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -52,27 +54,64 @@ SIBLING_SHARE = 0.2
 
 
 class Element:
-    """An element of the page; ``blocks`` are its texts and block elements in order."""
+    """An element of the page; ``blocks`` are its texts and block elements in order.
 
-    __slots__ = ("name", "parent", "blocks", "points", "skipped")
+    ``own`` are the points of its own texts, ``whole`` those of all texts in it,
+    and ``points`` the same with less for each level.
+    """
+
+    __slots__ = ("name", "parent", "blocks", "own", "whole", "points", "skipped", "doubtful", "has_article")
 
-    def __init__(self, name: str, parent: Element | None, skipped: bool) -> None:
-        self.name, self.parent, self.skipped = name, parent, skipped
+    def __init__(self, name: str, parent: Element | None, skipped: bool, doubtful: bool = False) -> None:
+        self.name, self.parent, self.skipped, self.doubtful = name, parent, skipped, doubtful
         self.blocks: list[Element | str] = []
-        self.points = 0.0
+        self.own = self.whole = self.points = 0.0
+        self.has_article = name in ARTICLES and not skipped
 
 
 def _is_left_out(name: str, attributes: str) -> bool:
     if name in LEFT_OUT:
         return True
+    return name not in ("html", "body", "article", "main") and bool(HIDDEN.search(attributes))
+
+
+def _is_doubtful(name: str, attributes: str) -> bool:
+    """Whether an element is no article text, unless most of the page is in it."""
+    if name == "form":
+        return True
     if not attributes or name in ("html", "body", "article", "main"):
         return False
-    return any(OTHER_PARTS.search(a or b or c) for a, b, c in NAMES.findall(attributes)) or bool(HIDDEN.search(attributes))
+    return any(OTHER_PARTS.search(a or b or c) for a, b, c in NAMES.findall(attributes))
+
 
+def _add_up(elements: list[Element]) -> None:
+    """Pass points upwards, without doubtful elements; parents come before their children.
 
-def _tree(html: str) -> Element:
-    """The block elements of a page, with points passed upwards."""
+    Where an element says that it is the article, only what is around it can
+    be most of the page, not a long discussion beside or in it.
+    """
+    for e in reversed(elements):
+        e.whole += e.own
+        if e.parent:
+            e.parent.whole += e.whole
+            e.parent.has_article |= e.has_article and e.whole > 0
+    root = elements[0]
+    for e in elements[1:]:
+        most = 2 * e.whole > root.whole and (e.has_article or not root.has_article)
+        e.skipped |= e.parent.skipped or (e.doubtful and not most)
+    for e in reversed(elements):
+        if e.skipped:
+            e.blocks.clear()
+            continue
+        e.points += e.own
+        if e.parent:
+            e.parent.points += LEVEL_SHARE * e.points
+
+
+def _tree(html: str) -> list[Element]:
+    """The block elements of a page in order, with points passed upwards."""
     root = here = Element("", None, False)
+    elements = [root]
     text: list[str] = []
     linked = links = at = 0
 
@@ -82,11 +121,7 @@ def _tree(html: str) -> Element:
         text.clear()
         if block and not here.skipped:
             here.blocks.append(block)
-            points = (1 + block.count(",") + min(len(block) / 100, 3)) * (1 - min(1.0, linked / len(block)))
-            above: Element | None = here
-            while above:
-                above.points += points
-                points, above = points * LEVEL_SHARE, above.parent
+            here.own += (1 + block.count(",") + min(len(block) / 100, 3)) * (1 - min(1.0, linked / len(block)))
         linked = 0
 
     while found := TAG.search(html, at):
@@ -99,7 +134,8 @@ def _tree(html: str) -> Element:
         closing = bool(found[1])
         if name == "a":
             links = max(0, links + (-1 if closing else 1))
-        if name in INLINE and not (not closing and _is_left_out(name, found[3])):
+        doubtful = not closing and _is_doubtful(name, found[3])
+        if name in INLINE and not (here.name == name if closing else doubtful or _is_left_out(name, found[3])):
             continue
         if name == "br":
             text.append(" ")
@@ -118,20 +154,14 @@ def _tree(html: str) -> Element:
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
             elif not found[3].endswith("/"):
-                child = Element(name, here, here.skipped or _is_left_out(name, found[3]))
+                child = Element(name, here, here.skipped or _is_left_out(name, found[3]), doubtful)
                 here.blocks.append(child)
+                elements.append(child)
                 here = child
     text.append(html[at:])
     end_block()
-    return root
-
-
-def _elements(root: Element) -> Iterator[Element]:
-    waiting = [root]
-    while waiting:
-        element = waiting.pop()
-        yield element
-        waiting += [x for x in element.blocks if isinstance(x, Element)]
+    _add_up(elements)
+    return elements
 
 
 def _texts(element: Element) -> Iterator[str]:
@@ -147,7 +177,7 @@ def _texts(element: Element) -> Iterator[str]:
 
 def main_text(html: str) -> str:
     """The article's blocks, joined by one space; empty if the page has no text."""
-    containers = [e for e in _elements(_tree(html)) if e.name not in PARAGRAPHS]
+    containers = [e for e in _tree(html) if e.name not in PARAGRAPHS]
     best = max(containers, key=lambda e: e.points * (ARTICLE_BONUS if e.name in ARTICLES else 1))
     kept = [e for e in best.parent.blocks if e is best or _belongs_to(e, best)] if best.parent else [best]
     return " ".join(text for element in kept for text in _texts(element))
