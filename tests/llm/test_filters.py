@@ -108,6 +108,13 @@ def test_an_article_in_a_wrapper_with_a_misleading_name_is_found():
     assert page_text.main_text('<p>Before <span class="share">Share</span> after</p>') == "Before after"
 
 
+def test_short_sections_beside_the_longest_one_are_kept():
+    long = "<p>One, two, three, four, five, six and more.</p>" * 20
+    links = '<div><a href="/a">Other page</a> <a href="/b">Another page</a></div>'
+    found = page_text.main_text(f"<body><div><p>First</p></div><div>{long}</div><div><p>Last</p></div>{links}</body>")
+    assert found.startswith("First One") and found.endswith("more. Last")
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yes"), (1, 2, "bob", "Yes"), (1, 300, "ann", None), (None, None, None, "x")]
     found = chat.rotate_speakers(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()

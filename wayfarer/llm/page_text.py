@@ -4,7 +4,7 @@ Each paragraph earns points for its length and its commas.  It passes them to
 all elements around it, a little less at each level and discounted by the share
 of the paragraph that is link text.  The container with the most points is the
 tightest one around nearly all of the article; it is kept, with those of its
-siblings that earn enough themselves.  Elements that are no article text by
+siblings that aren't mostly links, however short.  Elements that are no article text by
 their kind, such as menus, are left out from the start.  Forms and elements with
 a name such as ``sidebar`` are left out too, unless they are wrapped around most
 of the page.
@@ -57,15 +57,17 @@ class Element:
     """An element of the page; ``blocks`` are its texts and block elements in order.
 
     ``own`` are the points of its own texts, ``whole`` those of all texts in it,
-    and ``points`` the same with less for each level.
+    and ``points`` the same with less for each level.  ``size`` and ``linked``
+    are the characters in it and those that are link text.
     """
 
-    __slots__ = ("name", "parent", "blocks", "own", "whole", "points", "skipped", "doubtful", "has_article")
+    __slots__ = ("name", "parent", "blocks", "own", "whole", "points", "skipped", "doubtful", "has_article", "size", "linked")
 
     def __init__(self, name: str, parent: Element | None, skipped: bool, doubtful: bool = False) -> None:
         self.name, self.parent, self.skipped, self.doubtful = name, parent, skipped, doubtful
         self.blocks: list[Element | str] = []
         self.own = self.whole = self.points = 0.0
+        self.size = self.linked = 0
         self.has_article = name in ARTICLES and not skipped
 
 
@@ -106,6 +108,8 @@ def _add_up(elements: list[Element]) -> None:
         e.points += e.own
         if e.parent:
             e.parent.points += LEVEL_SHARE * e.points
+            e.parent.size += e.size
+            e.parent.linked += e.linked
 
 
 def _tree(html: str) -> list[Element]:
@@ -121,6 +125,8 @@ def _tree(html: str) -> list[Element]:
         text.clear()
         if block and not here.skipped:
             here.blocks.append(block)
+            here.size += len(block)
+            here.linked += min(linked, len(block))
             here.own += (1 + block.count(",") + min(len(block) / 100, 3)) * (1 - min(1.0, linked / len(block)))
         linked = 0
 
@@ -186,13 +192,13 @@ def main_text(html: str) -> str:
 def _belongs_to(sibling: Element | str, best: Element) -> bool:
     """Whether a sibling of the best container is part of the article.
 
-    A paragraph is, unless it is mostly links or the container says that it
-    holds the whole article.
+    One that isn't mostly links is, such as a short introduction.  If the best
+    container says that it holds the whole article, only large ones beside it are.
     """
     if isinstance(sibling, str) or sibling.skipped:
         return False
-    if sibling.name in PARAGRAPHS and best.name not in ARTICLES:
-        return sibling.points >= 0.5
+    if best.name not in ARTICLES:
+        return sibling.points >= 0.5 if sibling.name in PARAGRAPHS else 2 * sibling.linked < sibling.size
     return sibling.points >= SIBLING_SHARE * best.points > 0
 
 
