@@ -34,8 +34,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return pack_documents(docs)
+    """The token ids of each piece of each document and where they lie in the training sequences."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from zlib import crc32
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from wayfarer.llm import packing, streaming_bpe
 from wayfarer.llm.common import tokenizer_file
 
@@ -66,3 +68,16 @@ def test_packed_pieces_fill_sequences_without_gaps(docs, nothing, texts):
     assert (ends - pieces["length"] == pieces["offset"]).all() and ends.max() <= packing.WINDOW
     assert (pieces["start"] == 0).sum() == len(texts)
     assert packing.pack_documents(nothing).count() == 0
+
+
+def test_packed_pieces_can_carry_their_token_ids(docs, nothing, texts):
+    library = Tokenizer.from_file(tokenizer_file(packing.TOKENIZER))
+    pieces = corpus_pipeline.packing(docs.sparkSession, docs, "").collect()
+    found: dict = {}
+    for p in sorted(pieces, key=lambda p: p.start):
+        assert len(p.ids) == p.length and crc32(np.array(p.ids, "<u4").tobytes()) == p.ids_crc32
+        found.setdefault(p.doc_id, []).extend(p.ids)
+    for doc_id, text, *_ in texts[:4]:
+        assert found[doc_id] == [*library.encode(text or "", add_special_tokens=False).ids, packing.END_TOKEN]
+    assert len(pieces) == packing.pack_documents(docs).count()
+    assert corpus_pipeline.packing(docs.sparkSession, nothing, "").count() == 0

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.common import read_documents, stage_rows, tokenizer_file
+from wayfarer.session import new_run_dir
 
 WINDOW = 4096
 END_TOKEN = 2
@@ -105,13 +106,13 @@ def token_pieces(
                 for start in range(0, total, window):
                     own = ids[4 * start : 4 * (start + window)]
                     row = (doc_id, start, len(own) // 4, crc32(own), total)
-                    rows.append((*row, np.frombuffer(own, "<u4")) if with_ids else row)
+                    rows.append((*row, np.frombuffer(own, "<i4")) if with_ids else row)
             columns = list(zip(*rows)) or [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
-    kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())] * with_ids
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<long>" * with_ids
+    kinds = [pa.int64()] * 5 + [pa.list_(pa.int32())] * with_ids
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
     return docs.select("doc_id", "text").mapInArrow(pieces, schema)
 
 
@@ -188,9 +189,19 @@ def pack(pieces: DataFrame, window: int = WINDOW, group_pieces: int = GROUP_PIEC
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return pack(token_pieces(docs, tokenizer or tokenizer_file(TOKENIZER)))
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Where each piece of each document lies in the training sequences.
+
+    With ``with_ids`` each piece has its token ``ids``.  They are stored while
+    the lengths alone are packed, so a group of pieces needs little memory.
+    """
+    pieces = token_pieces(docs, tokenizer or tokenizer_file(TOKENIZER), with_ids=with_ids)
+    if not with_ids:
+        return pack(pieces)
+    path = f"{new_run_dir(docs.sparkSession, 'packing')}/pieces"
+    pieces.withColumn("_piece", F.monotonically_increasing_id()).write.parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
+    return pack(stored.drop("ids")).join(stored.select("_piece", "ids"), "_piece").drop("_piece")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
