@@ -208,8 +208,8 @@ def similar_sets(docs: DataFrame, classes: DataFrame, shingle: int = SHINGLE) ->
         )
     )
     wanted = classes.join(members.select("node").distinct(), "node", "left_semi").select("_key", "node")
-    rows = docs.select("text", row_key().alias("_key")).join(wanted, "_key")
-    sets = stage_rows(full_sets(rows, shingle).dropDuplicates(["node"]))
+    rows = docs.select("text", row_key().alias("_key")).join(wanted, "_key").dropDuplicates(["_key"])
+    sets = stage_rows(full_sets(rows, shingle))
     links = stage_rows(_links(members, sets, ["bucket", "part"]))
     if not members.where("parts > 1").isEmpty():
         links = links.union(_links(_left_over(members, links), sets, ["bucket", "part", "turn"]))
