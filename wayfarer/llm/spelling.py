@@ -49,8 +49,8 @@ COUNTED_WORDS = 500_000
 
 # Blocks in a part of a filter, which is built in one task, and parts sent to all
 # tasks at once: 64 MB.
-PART_BLOCKS = 1 << 17
-ROUND_PARTS = 64
+PART_BLOCKS = 1 << 13
+ROUND_PARTS = 1024
 
 WORDS_A_BLOCK = 4  # 16 bits for each
 BITS_A_WORD = 4
