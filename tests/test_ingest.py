@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import rows, sql_rows
-from wayfarer.operators import bulk, topic, uploads, validate
-from wayfarer.operators.ranking import assign_ids
+from wayfarer.operators import bulk, ranking, topic, uploads, validate
 from wayfarer.plans import ingest
 from wayfarer.schema import UPLOAD_LINES
 
@@ -49,19 +48,33 @@ def test_status_reconciles(spark, scratch_dir):
     assert [(r.line_no, r.reject_reason) for r in rejects] == [(5, "field_count")]
 
 
-def test_ids_are_reproducible(spark, data_dir):
+def test_ids_are_reproducible(spark, data_dir, monkeypatch):
     lines = spark.read.schema(UPLOAD_LINES).parquet(f"{data_dir}/sf0.01/upload_lines.parquet")
     keys = lines.select("upload_id", "line_no")
-    first = dict(((r.upload_id, r.line_no), r.id) for r in assign_ids(keys, ["upload_id", "line_no"]).collect())
-    second = dict(
-        ((r.upload_id, r.line_no), r.id)
-        for r in assign_ids(keys.repartition(5).orderBy("line_no"), ["upload_id", "line_no"], buckets=64).collect()
-    )
-    assert len(set(first.values())) == len(first)
+
+    def ids(df, **options):
+        return {(r.upload_id, r.line_no): r.id for r in ranking.assign_ids(df, ["upload_id"], "line_no", **options).collect()}
+
+    first = ids(keys)
     assert sorted(first.values()) == list(range(1, len(first) + 1))
-    third = dict(((r.upload_id, r.line_no), r.id) for r in assign_ids(keys.repartition(3), ["upload_id", "line_no"]).collect())
-    assert first == third
-    assert len(set(second.values())) == len(second)
+    assert ids(keys.repartition(5).orderBy("line_no")) == first
+    assert ids(keys, base=1000) == {key: 1000 + n for key, n in first.items()}
+    monkeypatch.setattr(ranking, "BROADCAST_SOURCES", 0)
+    assert ids(keys.repartition(3)) == first
+
+
+def test_ids_are_unique_whatever_the_positions(spark):
+    rows = [("a", 5), ("a", 7), (None, 1), (None, 3), ("b", 10**12), ("c", -4), ("c", 2)]
+    found = ranking.assign_ids(spark.createDataFrame(rows, "source string, at long"), ["source"], "at").collect()
+    assert len({r.id for r in found}) == len(rows) and min(r.id for r in found) == 1
+    assert max(r.id for r in found) == 3 + 3 + 1 + 7
+
+
+def test_only_one_row_for_each_upload_is_shuffled_for_ids(spark, data_dir):
+    lines = spark.read.schema(UPLOAD_LINES).parquet(f"{data_dir}/sf0.01/upload_lines.parquet")
+    plan = ranking.assign_ids(lines, ["upload_id"], "line_no")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "hashpartitioning(upload_id" not in plan and "rangepartitioning" not in plan
 
 
 def test_bulk_csv_rules(spark):

@@ -11,12 +11,10 @@ key.  The helpers here number rows in parallel instead:
   partition) pair takes part in the prefix sum.  The numbered rows are
   checkpointed first so that both uses see the same partitioning, even if an
   executor is lost and a stage is recomputed.
-* :func:`assign_ids` gives unique 64-bit ids that depend only on the row
-  keys: rows are spread over a fixed number of hash buckets of their key,
-  numbered inside each bucket by key, and offset by the sizes of the earlier
-  buckets.  Re-running on the same input yields the same ids, because nothing
-  depends on partitioning; the numbered rows are checkpointed so the input
-  is computed once.
+* :func:`assign_ids` gives unique 64-bit ids to rows that already have a
+  position in their source, such as the line number in an upload.  An id is the
+  start of the source plus that position, and the starts are a running sum of the
+  sources' lengths, so only one row per source is shuffled.
 """
 
 from __future__ import annotations
@@ -26,10 +24,13 @@ from pyspark.sql import functions as F
 
 from wayfarer.session import ensure_checkpoint_dir
 
-# Hash buckets used by assign_ids.  The prefix sum runs over one row per
-# bucket, so this bounds the only single-task step; it should be at least
-# the number of shuffle partitions of the largest batch.
-ID_BUCKETS = 65536
+# Groups of sources whose lengths are added up side by side; one task then adds
+# up the groups.
+SOURCE_GROUPS = 4096
+
+# Sources whose starts are sent to every task; beyond it the rows are joined with
+# them by a shuffle.
+BROADCAST_SOURCES = 1_000_000
 
 
 def positions(
@@ -72,36 +73,37 @@ def positions(
     ).drop("_pid", "_seq", "_first", "_before")
 
 
-def assign_ids(
-    df: DataFrame,
-    keys: list[str],
-    id_col: str = "id",
-    base: int | Column = 0,
-    buckets: int = ID_BUCKETS,
-) -> DataFrame:
-    """Add unique ids ``base + 1 .. base + n`` that depend only on ``keys``.
+def source_starts(lengths: DataFrame, source: list[str]) -> DataFrame:
+    """For each source, ``_start``: what to add to a position for ids from 1 on without overlaps.
 
-    ``keys`` must identify a row.  The same rows give the same ids however
-    they are partitioned or how often the job is re-run.
+    ``lengths`` has the ``_first`` position and the ``_length`` of each source.
     """
-    base_col = base if isinstance(base, Column) else F.lit(base).cast("long")
-    ensure_checkpoint_dir(df.sparkSession)
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    in_bucket = Window.partitionBy("_bucket").orderBy(*keys)
-    # The numbered rows are checkpointed: the input (often an expensive
-    # parse) is computed once for both the rows and the bucket sizes, and a
-    # lost executor does not recompute it.
-    numbered = bucketed.withColumn("_rank", F.row_number().over(in_bucket)).checkpoint(eager=True)
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        numbered.groupBy("_bucket")
-        .agg(F.max("_rank").alias("_n"))
-        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .drop("_n")
+    grouped = lengths.withColumn("_group", F.pmod(F.xxhash64(*source), F.lit(SOURCE_GROUPS)))
+    earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = grouped.groupBy("_group").agg(F.sum("_length").alias("_before")).withColumn(
+        "_before", F.coalesce(F.sum("_before").over(earlier), F.lit(0))
     )
-    # At most `buckets` rows: a proven bound, safe to broadcast.
+    in_group = Window.partitionBy("_group").orderBy(*source).rowsBetween(Window.unboundedPreceding, -1)
+    own = F.coalesce(F.sum("_length").over(in_group), F.lit(0))
+    # At most SOURCE_GROUPS rows: a proven bound, safe to broadcast.
     return (
-        numbered.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (base_col + F.col("_before") + F.col("_rank")).cast("long"))
-        .drop("_bucket", "_rank", "_before")
+        grouped.withColumn("_own", own)
+        .join(F.broadcast(groups), "_group")
+        .select(*source, (F.col("_before") + F.col("_own") - F.col("_first") + 1).alias("_start"))
     )
+
+
+def assign_ids(df: DataFrame, source: list[str], position: str, id_col: str = "id", base: int = 0) -> DataFrame:
+    """Add ids above ``base``, unique for each ``position`` in each ``source``.
+
+    The same rows give the same ids however they are partitioned or how often
+    the job is run again.  Positions without a row leave their ids unused.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    first, last = F.min(position), F.max(position)
+    lengths = df.groupBy(*source).agg((last - first + 1).alias("_length"), first.alias("_first")).checkpoint(eager=True)
+    starts = source_starts(lengths, source)
+    right = F.broadcast(starts) if lengths.count() <= BROADCAST_SOURCES else starts
+    same = [df[c].eqNullSafe(right[c]) for c in source]
+    joined = df.join(right, same).drop(*[right[c] for c in source])
+    return joined.withColumn(id_col, (F.lit(base) + F.col("_start") + F.col(position)).cast("long")).drop("_start")
