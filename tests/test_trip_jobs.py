@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tests.oracle import assert_same, rows, sql_rows
-from wayfarer.operators import enrich, groups, scale, spatial, weekly
+from wayfarer.operators import areas, enrich, groups, scale, spatial, weekly
 from wayfarer.plans import trip_reports as jobs
 from wayfarer.schema import AREAS, TRIP
 
@@ -27,6 +27,7 @@ CASES = [
     (jobs.weekly_average_bbox, weekly.WEEKLY_AVERAGE_BBOX_SQL),
     (jobs.weekly_average_region, weekly.WEEKLY_AVERAGE_REGION_SQL),
     (jobs.weekly_average_areas, weekly.WEEKLY_AVERAGE_AREAS_SQL),
+    (jobs.area_flow_matrix, areas.AREA_FLOW_MATRIX_SQL),
     (jobs.jitter_coordinates, scale.JITTER_COORDINATES_SQL),
     (jobs.scale_out_trips, scale.SCALE_OUT_TRIPS_SQL),
 ]

@@ -9,15 +9,13 @@ without a time are left out.  Weeks of different years are distinct.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.times import week_start, weeks_between
+from wayfarer.operators.areas import PLACES, boxes_by_degree, inside, is_box, is_region, settle_trips, with_boxes_of
 from wayfarer.operators.spatial import DEFAULT_BOX, Box, check_box, inside_sql, trip_inside
-
-# Upper bound on the rows of the area-cell table that is broadcast to the
-# trips; beyond it the join shuffles on the cell instead.
-BROADCAST_CELL_LIMIT = 2_000_000
+from wayfarer.session import ensure_checkpoint_dir
 
 _WEEK_SQL = "CAST(date_trunc('week', datetime AT TIME ZONE 'UTC') AS DATE)"
 _SPAN_SQL = f"""
@@ -40,14 +38,6 @@ FROM trip WHERE datetime IS NOT NULL GROUP BY ALL
 """
 
 
-def week_span(trips: DataFrame) -> Column:
-    """Weeks from the first to the last week of the table, as a scalar subquery."""
-    span = trips.agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"))
-    return span.select(
-        weeks_between(week_start(F.col("first")), week_start(F.col("last"))).alias("weeks")
-    ).scalar()
-
-
 def weekly_average_bbox(trips: DataFrame, box: Box | tuple = DEFAULT_BOX) -> DataFrame:
     """One row: trips inside the box, weeks, active weeks and both averages.
 
@@ -97,15 +87,21 @@ FROM t
 
 
 def weekly_average_region(trips: DataFrame) -> DataFrame:
-    """Per region: dated trips, the table's weeks, active weeks and both averages."""
-    per_week = trips.groupBy("region", week_start(F.col("datetime")).alias("week")).agg(
-        F.count(F.lit(1)).alias("n")
+    """Per region: dated trips, the table's weeks, active weeks and both averages.
+
+    The trips are read once; the span of weeks comes from the counts per week.
+    """
+    ensure_checkpoint_dir(trips.sparkSession)
+    per_week = (
+        trips.groupBy("region", week_start(F.col("datetime")).alias("week"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
     )
     per_region = per_week.groupBy("region").agg(
         F.sum(F.when(F.col("week").isNotNull(), F.col("n")).otherwise(0)).alias("trip_count"),
         F.count("week").alias("active_weeks"),
     )
-    weeks = week_span(trips)
+    weeks = per_week.agg(weeks_between(F.min("week"), F.max("week")).alias("weeks")).scalar()
     return per_region.select(
         "region",
         F.col("trip_count").cast("long").alias("trip_count"),
@@ -131,82 +127,38 @@ FROM r
 """
 
 
-def _degree(coordinate: str, most: int) -> Column:
-    """The one-degree cell of a coordinate; all beyond ``most`` share the outermost."""
-    return F.floor(F.greatest(F.least(F.col(coordinate), F.lit(float(most))), F.lit(float(-most))))
-
-
 def weekly_average_areas(trips: DataFrame, areas: DataFrame) -> DataFrame:
     """Weekly average trips of every named area, a box or a region.
 
-    Box areas are matched with a bucketed spatial join instead of testing
-    every trip against every box: each box lists the one-degree cells it
-    touches, each trip is keyed by the cell of its origin, and the exact
-    strict-inside test runs only on the pairs that share a cell.  The
-    cell list depends on the areas alone; it is broadcast when its size,
-    checked first, is under :data:`BROADCAST_CELL_LIMIT`, and otherwise
-    joined with a shuffle on the cell.
+    The trips are read once and counted by region and by place, with one place
+    for all points that are in the same boxes (see
+    :mod:`wayfarer.operators.areas`).  The counts of boxes and of regions and
+    the span of weeks all come from these rows.
     """
-    bounds = ["xmin", "ymin", "xmax", "ymax"]
-    all_set = F.col("xmin").isNotNull() & F.col("ymin").isNotNull() & F.col("xmax").isNotNull() & F.col("ymax").isNotNull()
-    none_set = F.col("xmin").isNull() & F.col("ymin").isNull() & F.col("xmax").isNull() & F.col("ymax").isNull()
-    is_box = (
-        F.col("region").isNull() & all_set
-        & (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax"))
+    boxes = areas.where(is_box())
+    ensure_checkpoint_dir(trips.sparkSession)
+    places = (
+        settle_trips(trips.where(F.col("datetime").isNotNull()), boxes)
+        .groupBy("region", *PLACES)
+        .agg(F.count(F.lit(1)).alias("n"), F.min("datetime").alias("first"), F.max("datetime").alias("last"))
+        .checkpoint(eager=True)
     )
-    is_region = F.col("region").isNotNull() & none_set
-    kinds = areas.select(
-        "area_id",
-        F.when(is_box, F.lit("box")).when(is_region, F.lit("region")).alias("kind"),
+    in_boxes = with_boxes_of(places, boxes_by_degree(boxes), "origin").where(inside("destination"))
+    in_regions = areas.where(is_region()).select("area_id", "region").join(
+        places.groupBy("region").agg(F.sum("n").alias("n")), "region"
     )
-
-    dated = trips.where(F.col("datetime").isNotNull())
-
-    box_cells = (
-        areas.where(is_box)
+    counted = in_boxes.groupBy("area_id").agg(F.sum("n").alias("n")).unionByName(in_regions.select("area_id", "n"))
+    weeks = places.agg(weeks_between(week_start(F.min("first")), week_start(F.max("last"))).alias("weeks")).scalar()
+    valid = is_box() | is_region()
+    return (
+        areas.select("area_id", valid.alias("_valid"))
+        .join(counted, "area_id", "left")
         .select(
-            "area_id", *bounds,
-            F.explode(F.sequence(_degree("xmin", 180), _degree("xmax", 180))).alias("cx"),
-            _degree("ymin", 90).alias("y0"), _degree("ymax", 90).alias("y1"),
-        )
-        .select("area_id", *bounds, "cx", F.explode(F.sequence("y0", "y1")).alias("cy"))
-    )
-    if box_cells.count() <= BROADCAST_CELL_LIMIT:
-        box_cells = F.broadcast(box_cells)
-    keyed_trips = dated.where(
-        F.col("origin_coord").isNotNull() & F.col("destination_coord").isNotNull()
-    ).select(
-        _degree("origin_coord.lon", 180).alias("cx"),
-        _degree("origin_coord.lat", 90).alias("cy"),
-        "origin_coord",
-        "destination_coord",
-    )
-
-    def inside(p: str) -> Column:
-        return (
-            (F.col(f"{p}.lon") > F.col("xmin")) & (F.col(f"{p}.lon") < F.col("xmax"))
-            & (F.col(f"{p}.lat") > F.col("ymin")) & (F.col(f"{p}.lat") < F.col("ymax"))
+            "area_id",
+            F.when(F.col("_valid"), F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("trip_count"),
+            weeks.cast("long").alias("weeks"),
         )
-
-    box_counts = (
-        keyed_trips.join(box_cells, ["cx", "cy"])
-        .where(inside("origin_coord") & inside("destination_coord"))
-        .groupBy("area_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    region_counts = dated.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
-    region_areas = areas.where(is_region).select("area_id", "region")
-    region_hits = region_areas.join(region_counts, "region").select("area_id", "n")
-
-    counted = box_counts.unionByName(region_hits)
-    weeks = week_span(trips)
-    result = kinds.join(counted, "area_id", "left").select(
-        "area_id",
-        F.when(F.col("kind").isNotNull(), F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("trip_count"),
-        weeks.cast("long").alias("weeks"),
-    )
-    return result.withColumn(
-        "avg_weekly_trips", F.try_divide(F.col("trip_count").cast("double"), F.col("weeks"))
+        .withColumn("avg_weekly_trips", F.try_divide(F.col("trip_count").cast("double"), F.col("weeks")))
     )
 
 

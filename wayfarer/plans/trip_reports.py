@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.operators import coverage, enrich, groups, lengths, regions, scale, spatial, weekly
+from wayfarer.operators import areas, coverage, enrich, groups, lengths, regions, scale, spatial, weekly
 from wayfarer.schema import TRIP
 from wayfarer.session import new_run_dir, prepare
 from wayfarer.sources.tables import read_table, scan_trips as scan_trip_table
@@ -145,6 +145,11 @@ def weekly_average_region(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.weekly_average_region(_trips(spark, folder))
 
 
+def area_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips from each named box to each other, for transport planning."""
+    return areas.area_flow_matrix(_trips(spark, folder), read_table(spark, folder, "areas"))
+
+
 def weekly_average_areas(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.weekly_average_areas(_trips(spark, folder), read_table(spark, folder, "areas"))
 
