@@ -58,14 +58,6 @@ def test_weekly_averages_match_all_trips_with_all_boxes(spark, scattered):
     assert {r.area_id: r.trip_count for r in found} == want and {r.weeks for r in found} == {4}
 
 
-def test_points_between_the_same_edges_share_a_place(spark, data_dir):
-    trips = spark.read.schema(TRIP).parquet(f"{data_dir}/sf0.1/trip.parquet")
-    boxes = spark.read.schema(AREAS).parquet(f"{data_dir}/sf0.1/areas.parquet").where(areas.is_box())
-    edges = {x for r in boxes.collect() for x in (r.xmin, r.xmax)}
-    found = {r[0] for r in areas.settle_trips(trips, boxes).select("origin_lon").distinct().collect()}
-    assert len(found) <= 4 * len(edges) + 1 < trips.select("origin_coord.lon").distinct().count() / 20
-
-
 def test_without_boxes_or_trips(spark):
     trips, boxes = spark.createDataFrame([], TRIP), spark.createDataFrame([], AREAS)
     assert areas.area_flow_matrix(trips, boxes).count() == 0 and weekly.weekly_average_areas(trips, boxes).count() == 0

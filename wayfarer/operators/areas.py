@@ -1,33 +1,18 @@
-"""Trips counted for many boxes at once.
+"""Trips matched with many boxes at once.
 
-Boxes may overlap and differ in size from a street to the world.  Testing every
-trip against every box is avoided: the edges of all boxes cut each axis into
-stretches, and all points between the same edges are in the same boxes.  So each
-coordinate is moved to a fixed place in its stretch, and trips are counted once
-for each pair of places.  What is left, a few rows for each pair of box overlaps,
-is then tested against the boxes.
-
-The place is looked up by grid column (or row).  A column lists its own edges, as
-far as there are few; in others, points keep their coordinates.
+Boxes may overlap and differ in size from a street to the world.  Each box is
+listed under the one-degree cells that it touches, and a point is tested only
+against the boxes of its own cell.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.functions.cells import CELLS_PER_DEGREE
+from wayfarer.functions.points import flat_coordinates
 
 BOUNDS = ["xmin", "ymin", "xmax", "ymax"]
-ENDS = ["origin", "destination"]
-PLACES = [f"{end}_{axis}" for end in ENDS for axis in ("lon", "lat")]
-
-# Edges that a grid column lists; with more, its points are not moved.
-MOST_EDGES = 4
-
-# Edges closer than this many degrees have no place between them.
-LEAST_GAP = 1e-9
 
 # Upper bound on the rows of the table of boxes by one-degree cell that is
 # broadcast; beyond it the join shuffles on the cell instead.
@@ -45,70 +30,6 @@ def is_region() -> Column:
     return F.col("region").isNotNull() & unbounded
 
 
-def _column(coordinate: Column) -> Column:
-    return F.floor(coordinate * F.lit(float(CELLS_PER_DEGREE)))
-
-
-def _edges(boxes: DataFrame) -> dict[str, dict[int, list[float]]]:
-    """For each axis, the edges in each grid column that has any.
-
-    A column with more than MOST_EDGES gets an empty list, so there is a bounded
-    number of edges: 540 degrees of columns with a few each.
-    """
-    bounds = [F.struct(F.lit(axis).alias("axis"), F.col(c).alias("edge")) for axis, c in zip(("lon", "lat") * 2, BOUNDS)]
-    columns = (
-        boxes.select(F.explode(F.array(*bounds)).alias("_bound"))
-        .select("_bound.axis", "_bound.edge", _column(F.col("_bound.edge")).alias("column"))
-        .groupBy("axis", "column")
-        .agg(F.collect_set("edge").alias("edges"))
-        .withColumn("edges", F.when(F.size("edges") <= MOST_EDGES, F.sort_array("edges")).otherwise(F.array()))
-    )
-    found: dict[str, dict[int, list[float]]] = {"lon": {}, "lat": {}}
-    for row in columns.collect():
-        found[row.axis][row.column] = row.edges
-    return found
-
-
-def _places(spark: SparkSession, edges_of: dict[int, list[float]], most: int) -> DataFrame:
-    """For each grid column up to ``most`` degrees, its edges in order and a place below, between and above them."""
-    columns = range(-most * CELLS_PER_DEGREE, most * CELLS_PER_DEGREE + 1)
-    all_edges, all_places, free = [], [], columns[0]
-    for column in columns:
-        edges = edges_of.get(column)
-        if edges is None:  # one place for all columns since the last edge
-            places = [(free + 0.5) / CELLS_PER_DEGREE]
-        else:
-            bounds = [column / CELLS_PER_DEGREE, *edges, (column + 1) / CELLS_PER_DEGREE] if edges else []
-            places, free = [(a + b) / 2 if b - a > LEAST_GAP else None for a, b in zip(bounds, bounds[1:])], column + 1
-        all_edges.append([*(edges or []), *[float("inf")] * (MOST_EDGES - len(edges or []))])
-        all_places.append(places)
-    kind = pa.list_(pa.float64())
-    return spark.createDataFrame(
-        pa.table({"_column": pa.array(columns, pa.int64()), "_edges": pa.array(all_edges, kind), "_places": pa.array(all_places, kind)})
-    )
-
-
-def settle_trips(trips: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Add the places of both ends of each trip, which are in the same ``boxes`` as the ends."""
-    # A row for each grid column: a proven bound, safe to broadcast.
-    edges_of = _edges(boxes)
-    axes = {axis: F.broadcast(_places(boxes.sparkSession, edges_of[axis], most)) for axis, most in (("lon", 180), ("lat", 90))}
-    for end in ENDS:
-        for axis, places in axes.items():
-            name = f"{end}_{axis}"
-            trips = trips.withColumn(name, F.col(f"{end}_coord.{axis}")).withColumn(
-                "_column", F.when(~F.isnan(name), _column(F.col(name)))
-            )
-            edges = [F.get("_edges", i) for i in range(MOST_EDGES)]
-            below = sum(((edge < F.col(name)).cast("int") for edge in edges[1:]), (edges[0] < F.col(name)).cast("int"))
-            on_edge = F.coalesce(F.get("_edges", below) == F.col(name), F.lit(False))
-            place = F.when(~on_edge, F.get("_places", below))
-            trips = trips.join(places, "_column", "left").withColumn(name, F.coalesce(place, name)).drop(
-                "_column", "_edges", "_places"
-            )
-    return trips
-
-
 def _degree(coordinate: str, most: int) -> Column:
     """The one-degree cell of a coordinate; all beyond ``most`` share the outermost."""
     return F.floor(F.greatest(F.least(F.col(coordinate), F.lit(float(most))), F.lit(float(-most))))
@@ -125,32 +46,40 @@ def boxes_by_degree(boxes: DataFrame) -> DataFrame:
 
 
 def inside(end: str) -> Column:
-    """Whether an end's place is strictly inside the row's bounds."""
+    """Whether an end is strictly inside the row's bounds."""
     lon, lat = F.col(f"{end}_lon"), F.col(f"{end}_lat")
     return (lon > F.col("xmin")) & (lon < F.col("xmax")) & (lat > F.col("ymin")) & (lat < F.col("ymax"))
 
 
-def with_boxes_of(places: DataFrame, by_degree: DataFrame, end: str) -> DataFrame:
-    """``places`` once for every box that the given end is strictly inside of."""
-    keyed = places.withColumns({"_x": _degree(f"{end}_lon", 180), "_y": _degree(f"{end}_lat", 90)})
+def with_boxes_of(trips: DataFrame, by_degree: DataFrame, end: str) -> DataFrame:
+    """``trips`` once for every box that the given end, ``origin`` or ``destination``, is strictly inside of."""
+    keyed = trips.withColumns({"_x": _degree(f"{end}_lon", 180), "_y": _degree(f"{end}_lat", 90)})
     return keyed.join(by_degree, ["_x", "_y"]).where(inside(end)).drop("_x", "_y")
 
 
+def end_points(trips: DataFrame) -> DataFrame:
+    """The four coordinates of each trip as plain columns."""
+    return trips.select(
+        *flat_coordinates("origin", F.col("origin_coord")), *flat_coordinates("destination", F.col("destination_coord"))
+    )
+
+
 def area_flow_matrix(trips: DataFrame, areas: DataFrame) -> DataFrame:
     """Trips from each box to each box, for pairs with at least one.
 
     A trip counts for every box around its origin together with every box
     around its destination, also where both are the same.  Edges are outside.
+    With the boxes broadcast, one pass over the trips counts all pairs, and
+    only one row for each pair and task is shuffled.
     """
-    boxes = areas.where(is_box())
-    by_degree = boxes_by_degree(boxes)
-    places = settle_trips(trips, boxes).groupBy(*PLACES).agg(F.count(F.lit(1)).alias("n"))
-    from_area = with_boxes_of(places, by_degree, "origin").groupBy(
+    by_degree = boxes_by_degree(areas.where(is_box()))
+    from_area = with_boxes_of(end_points(trips), by_degree, "origin").select(
         F.col("area_id").alias("origin_area_id"), "destination_lon", "destination_lat"
     )
-    to_area = with_boxes_of(from_area.agg(F.sum("n").alias("n")), by_degree, "destination")
-    return to_area.groupBy("origin_area_id", F.col("area_id").alias("destination_area_id")).agg(
-        F.sum("n").alias("trip_count")
+    return (
+        with_boxes_of(from_area, by_degree, "destination")
+        .groupBy("origin_area_id", F.col("area_id").alias("destination_area_id"))
+        .agg(F.count(F.lit(1)).alias("trip_count"))
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.times import week_start, weeks_between
-from wayfarer.operators.areas import PLACES, boxes_by_degree, inside, is_box, is_region, settle_trips, with_boxes_of
+from wayfarer.operators.areas import boxes_by_degree, end_points, inside, is_box, is_region, with_boxes_of
 from wayfarer.operators.spatial import DEFAULT_BOX, Box, check_box, inside_sql, trip_inside
 from wayfarer.session import ensure_checkpoint_dir
 
@@ -130,25 +130,21 @@ FROM r
 def weekly_average_areas(trips: DataFrame, areas: DataFrame) -> DataFrame:
     """Weekly average trips of every named area, a box or a region.
 
-    The trips are read once and counted by region and by place, with one place
-    for all points that are in the same boxes (see
-    :mod:`wayfarer.operators.areas`).  The counts of boxes and of regions and
-    the span of weeks all come from these rows.
+    One pass counts the trips per box (see :mod:`wayfarer.operators.areas`), and
+    one per region, which also gives the span of weeks.
     """
     boxes = areas.where(is_box())
+    dated = trips.where(F.col("datetime").isNotNull())
+    in_boxes = with_boxes_of(end_points(dated), boxes_by_degree(boxes), "origin").where(inside("destination"))
     ensure_checkpoint_dir(trips.sparkSession)
-    places = (
-        settle_trips(trips.where(F.col("datetime").isNotNull()), boxes)
-        .groupBy("region", *PLACES)
+    regions = (
+        dated.groupBy("region")
         .agg(F.count(F.lit(1)).alias("n"), F.min("datetime").alias("first"), F.max("datetime").alias("last"))
         .checkpoint(eager=True)
     )
-    in_boxes = with_boxes_of(places, boxes_by_degree(boxes), "origin").where(inside("destination"))
-    in_regions = areas.where(is_region()).select("area_id", "region").join(
-        places.groupBy("region").agg(F.sum("n").alias("n")), "region"
-    )
-    counted = in_boxes.groupBy("area_id").agg(F.sum("n").alias("n")).unionByName(in_regions.select("area_id", "n"))
-    weeks = places.agg(weeks_between(week_start(F.min("first")), week_start(F.max("last"))).alias("weeks")).scalar()
+    in_regions = areas.where(is_region()).join(regions, "region")
+    counted = in_boxes.groupBy("area_id").agg(F.count(F.lit(1)).alias("n")).unionByName(in_regions.select("area_id", "n"))
+    weeks = regions.agg(weeks_between(week_start(F.min("first")), week_start(F.max("last"))).alias("weeks")).scalar()
     valid = is_box() | is_region()
     return (
         areas.select("area_id", valid.alias("_valid"))
