@@ -36,6 +36,25 @@ def test_landed_files_become_tagged_lines(spark, scratch_dir):
     assert sorted(judged.values(), key=str) == sorted(["field_count", None, None], key=str)
 
 
+@pytest.mark.parametrize("broadcast", [files.BROADCAST_STRETCHES, 0])
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, scratch_dir, monkeypatch, broadcast):
+    monkeypatch.setattr(files, "BROADCAST_STRETCHES", broadcast)
+    texts = {f"{i}.csv": [f"{i} {n}" + "x" * (n * 7 % 40) for n in range(i * 90)] for i in range(4)}
+    for name, lines in texts.items():
+        with open(os.path.join(scratch_dir, name), "w") as out:
+            out.write("\n".join(lines))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "500")
+    try:
+        read = files.read_upload_files(spark, scratch_dir)
+        assert read.rdd.getNumPartitions() > 8 or broadcast == 0
+        found = sorted((r.filename, r.line_no, r.value) for r in read.collect())
+    finally:
+        spark.conf.set(setting, before)
+    assert found == sorted((name, n + 1, line) for name, lines in texts.items() for n, line in enumerate(lines))
+
+
 def test_jdbc_rows_are_flat(spark):
     when = dt.datetime(2024, 1, 1, 9, 30, 0, 123456)
     trips = spark.createDataFrame(
@@ -74,12 +93,10 @@ def test_stream_of_landed_files(spark, scratch_dir):
     with open(os.path.join(landing, "a.csv"), "w") as out:
         out.write(f"{header}\n{good}\n{good}\nbad\n")
     out_dir = os.path.join(scratch_dir, "out")
-    lines = files.read_upload_files(spark, landing, stream=True).drop("filename")
-    stream_ingest.run_upload_stream(lines, out_dir, f"{out_dir}/_checkpoint")
+    stream_ingest.run_file_stream(spark, landing, out_dir, f"{out_dir}/_checkpoint")
     with open(os.path.join(landing, "b.csv"), "w") as out:
         out.write(f"{header}\n{good}\n")
-    lines = files.read_upload_files(spark, landing, stream=True).drop("filename")
-    stream_ingest.run_upload_stream(lines, out_dir, f"{out_dir}/_checkpoint")
+    stream_ingest.run_file_stream(spark, landing, out_dir, f"{out_dir}/_checkpoint")
     trips = spark.read.parquet(f"{out_dir}/trips").collect()
     assert len(trips) == 3 and len({t.id for t in trips}) == 3
     status = spark.read.parquet(f"{out_dir}/status").where("stage = 'final'").collect()
