@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators.ranking import positions
 from wayfarer.schema import HEADER_TEXT, RAW_FIELDS
+from wayfarer.session import ensure_checkpoint_dir
+
+# Header lines of an upload that each of its lines is compared with.
+MOST_HEADERS = 100
+
+# Uploads whose header places are sent to every task; beyond it they are joined
+# by a shuffle.
+BROADCAST_UPLOADS = 500_000
 
 
 def strip_cr(value: Column) -> Column:
@@ -77,17 +85,45 @@ FROM s
 """
 
 
+def _header_places(lines: DataFrame) -> DataFrame:
+    """Per upload, ``_headers``: the numbers of its header lines in order.
+
+    Null for an upload whose line numbers have gaps or that has more than
+    MOST_HEADERS of them.  Line numbers must not repeat within an upload.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    header, number = is_header(F.col("value")), F.col("line_no")
+    complete = (F.min(number) == 1) & (F.max(number) == F.count(number)) & (2 * F.sum(number) == F.max(number) * (F.max(number) + 1))
+    uploads = lines.groupBy("upload_id").agg((complete & (F.count_if(header) <= MOST_HEADERS)).alias("_simple"))
+    found = lines.where(header).select("upload_id", "line_no").join(uploads.where("_simple"), "upload_id")
+    places = found.groupBy("upload_id").agg(F.sort_array(F.collect_list("line_no")).alias("_found"))
+    none = F.array().cast("array<long>")
+    return (
+        uploads.join(places, "upload_id", "left")
+        .select("upload_id", F.when(F.col("_simple"), F.coalesce("_found", none)).alias("_headers"))
+        .checkpoint(eager=True)
+    )
+
+
 def upload_running_count(lines: DataFrame) -> DataFrame:
     """For each queued (non-header) line, the lines queued so far in its upload.
 
-    Numbering runs in parallel even when one upload holds a large share of
-    all lines: the range partitioning on (upload, line) splits such an upload
-    over several tasks (see :func:`wayfarer.operators.ranking.positions`).
+    That is the line's number less the header lines before it.  Headers are few,
+    so only they and one row per upload are shuffled.  Uploads where that
+    doesn't hold are put in order by :func:`wayfarer.operators.ranking.positions`.
     """
-    queued = drop_header_lines(lines).select("upload_id", "line_no")
-    return positions(queued, ["line_no"], "count", group=["upload_id"]).select(
-        "upload_id", "line_no", F.col("count").cast("long").alias("count")
+    headers = _header_places(lines)
+    few = headers.count() <= BROADCAST_UPLOADS
+    queued = drop_header_lines(lines).select("upload_id", "line_no").join(F.broadcast(headers) if few else headers, "upload_id")
+    before = F.size(F.filter("_headers", lambda place: place < F.col("line_no")))
+    counted = queued.where(F.col("_headers").isNotNull()).select(
+        "upload_id", "line_no", (F.col("line_no") - before).cast("long").alias("count")
     )
+    if headers.where(F.col("_headers").isNull()).isEmpty():
+        return counted
+    others = queued.where(F.col("_headers").isNull()).select("upload_id", "line_no")
+    ranked = positions(others, ["line_no"], "count", group=["upload_id"])
+    return counted.unionByName(ranked.select("upload_id", "line_no", F.col("count").cast("long").alias("count")))
 
 
 UPLOAD_RUNNING_COUNT_SQL = f"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.operators.lines import is_header
+from wayfarer.operators.lines import BROADCAST_UPLOADS, is_header
+from wayfarer.session import ensure_checkpoint_dir
 
 DEFAULT_TOPIC = "trips-in"
 
@@ -70,12 +71,14 @@ def trip_messages_for_lines(lines: DataFrame, topic: str = DEFAULT_TOPIC) -> Dat
     """Topic messages for every non-header line, tagged with upload and line total.
 
     The value is the line exactly as stored (a trailing CR kept).  The line
-    total per upload is an aggregate joined back on the upload id; adaptive
-    execution broadcasts it when small and splits a hot upload's partition
-    when it is not.
+    totals, one row per upload, are added up first and sent to every task if
+    they are few enough, so that the text isn't shuffled.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     sent = lines.where(~is_header(F.col("value")))
-    totals = sent.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_total"))
+    totals = sent.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_total")).checkpoint(eager=True)
+    if totals.count() <= BROADCAST_UPLOADS:
+        totals = F.broadcast(totals)
     headers = F.array(
         F.struct(F.lit("upload_id").alias("key"), F.encode("upload_id", "UTF-8").alias("value")),
         F.struct(

@@ -2,7 +2,8 @@
 
 The keyed aggregates use Spark's state store in update mode: each micro-batch
 hands its changed keys to ``foreachBatch``, which writes them to the batch's
-own folder; the current answer is the newest row of every key.  No
+own folder for those who follow the changes.  The current answer is read from
+the state store itself, so it costs the same however old the stream is.  No
 watermark is set, so late trips still count, and a restart on the same
 checkpoint neither loses nor double counts a trip.
 """
@@ -19,7 +20,6 @@ from wayfarer.operators.enrich import enrich
 from wayfarer.operators.groups import similar_trip_keys
 from wayfarer.operators.status import progress_order, valid_events
 from wayfarer.streaming.batches import (
-    latest_per_key,
     read_batch,
     read_table_batches,
     run_available,
@@ -86,14 +86,29 @@ def _with_batch_id(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField("batch_id", LongType(), True)])
 
 
+def current_state(spark: SparkSession, checkpoint: str, columns: list[str], keys: int) -> DataFrame:
+    """What a stream's only aggregate holds now, as ``columns``, the first ``keys`` of which are its keys.
+
+    The store has a field for each count, sum, least or greatest value, in the
+    order of the columns.  For ``max_by`` it has the chosen value, a struct of
+    all columns that aren't keys, and then what it was chosen by.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    value = state.schema["value"].dataType
+    if isinstance(value[0].dataType, StructType):
+        state = state.select("key.*", F.col("value")[value.names[0]].alias("_chosen"))
+        state = state.select(*state.columns[:keys], "_chosen.*")
+    else:
+        state = state.select("key.*", "value.*")
+    return state.toDF(*columns)
+
+
 def run_keyed_aggregate(aggregated: DataFrame, out_dir: str, keys: list[str]) -> DataFrame:
     """Run an update-mode aggregate to completion; return the current row per key."""
     spark = aggregated.sparkSession
     use_rocksdb_state(spark)
-    updates = f"{out_dir}/updates"
-    run_available(aggregated, f"{out_dir}/_checkpoint", write_updates(updates), output_mode="update")
-    stored = read_table_batches(spark, updates, _with_batch_id(aggregated.schema))
-    return latest_per_key(stored, keys)
+    run_available(aggregated, f"{out_dir}/_checkpoint", write_updates(f"{out_dir}/updates"), output_mode="update")
+    return current_state(spark, f"{out_dir}/_checkpoint", aggregated.columns, len(keys))
 
 
 def run_enrich(trips: DataFrame, out_dir: str) -> DataFrame:
