@@ -40,8 +40,8 @@ def test_rejects_keep_their_text(spark, scratch_dir):
     lines = spark.createDataFrame([("u", 1, f"r,{POINTS},a"), ("u", 2, "bad")], "upload_id string, line_no long, value string")
     validate.write_judgements(lines, f"{scratch_dir}/out")
     stored = spark.read.parquet(f"{scratch_dir}/out/judgements")
-    assert [tuple(r) for r in stored.where("rejected").drop("rejected").collect()] == [("u", 2, "bad", "field_count")]
-    assert [tuple(r) for r in stored.where("not rejected").drop("rejected").collect()] == [("u", 1, None, None)]
+    assert [tuple(r) for r in stored.where("outcome = 'rejected'").drop("outcome").collect()] == [("u", 2, "bad", "field_count")]
+    assert [tuple(r) for r in stored.where("outcome = 'accepted'").drop("outcome").collect()] == [("u", 1, None, None)]
 
 
 def test_subscribed_lines_equal_the_topic(spark, data_dir):
