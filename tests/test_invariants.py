@@ -49,7 +49,7 @@ def test_counts_reconcile(spark, data_dir):
 
 def test_ids_unique_and_dense(spark, data_dir):
     lines_df = read_table(spark, f"{data_dir}/odd", "upload_lines")
-    ids = [r.id for r in ranking.assign_ids(lines_df, ["upload_id", "line_no"], buckets=16).collect()]
+    ids = [r.id for r in ranking.assign_ids(lines_df, ["upload_id"], "line_no").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
 
 
