@@ -270,7 +270,11 @@ def last_forms(forms: DataFrame) -> DataFrame:
     hops, open_ends = stage_rows(forms.select("word", F.col("form").alias("root"))), True
     while open_ends:
         further = hops.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        hops = stage_rows(hops.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        hops = stage_rows(
+            hops.join(further, "root", "left").select(
+                "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")
+            )
+        )
         open_ends = not hops.where("moved").isEmpty()
     return hops.select("word", "root")
 
@@ -287,9 +291,11 @@ def group_variants(docs: DataFrame, slip: int | None = SLIP) -> DataFrame:
     """
     words = stage_rows(count_words(docs, slip))
     ends = [("word", "other", "other_n"), ("other", "word", "n")]
-    near = near_words(words).select(
-        F.explode(F.array(*[F.struct(F.col(a).alias("word"), F.struct((-F.col(n)).alias("order"), F.col(b).alias("word")).alias("near")) for a, b, n in ends])).alias("pair")
-    )
+    both_ways = [
+        F.struct(F.col(a).alias("word"), F.struct((-F.col(n)).alias("order"), F.col(b).alias("word")).alias("near"))
+        for a, b, n in ends
+    ]
+    near = near_words(words).select(F.explode(F.array(*both_ways)).alias("pair"))
     most = near.groupBy("pair.word").agg(F.count(F.lit(1)).alias("n_near"), F.min("pair.near").alias("best"))
     enough = -F.col("best.order") >= FORM_RATIO * F.col("n")
     found = stage_rows(
