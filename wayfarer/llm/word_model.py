@@ -1,27 +1,31 @@
 """Scoring texts with a hierarchical Pitman-Yor model of words.
 
-The model predicts each word from the one before it.  Frequent words are
-contexts with a restaurant of their own; after any other word, a restaurant for
-all the rest is used.  A restaurant seats each occurrence of a word at a table
-that serves it, and every table is an occurrence in the parent restaurant that
-all contexts share.  So what is rare in one context borrows from all of them.
+The model predicts each word from the one before it.  Every word is a context
+with a restaurant of its own.  A restaurant seats each occurrence of a word at a
+table that serves it, and every table is an occurrence in the parent restaurant
+that all contexts share.  So what is rare in one context borrows from all of them.
 
-Tables are drawn by Gibbs sampling, word by word: given the number of tables in
-each restaurant, the tables of one word don't depend on those of others, so the
-words are sampled side by side.  The counts of tables are then added up, and the
-next pass uses them.  The last pass averages several draws.
+Tables are drawn by Gibbs sampling, for all pairs of words side by side: each
+pass uses the numbers of tables that the one before left in every restaurant.
+The last pass takes the mean over all draws instead of one.
 
 Texts are read once and kept as numbered words in blocks of some thousand
-documents.  Each block later receives the model's entry for each of its distinct
-words, and texts themselves are never moved.
+documents.  Words are dealt into groups, and pairs of words into cells, one for
+each two groups.  So a cell needs the restaurants of two groups only, and the
+pairs of a frequent word are spread over many cells.  Blocks send their distinct
+pairs to the cells as packed lists and get back how often each occurs in all
+texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,25 +36,20 @@ from wayfarer.session import new_run_dir
 # One document in so many is held out: those whose id's checksum it divides.
 FOLDS = 10
 
-# A word is a context if it makes up at least this share of all words, so there
-# are never more contexts than the inverse.
-CONTEXT_SHARE = 1 / 500
-
 # How strongly tables are favoured over the parent, in contexts and their parent.
 DISCOUNT, STRENGTH = 0.8, 1.0
 # The share of words not seen in training in the base distribution.
 UNSEEN_SHARE = 0.5
 
 PASSES = 3
-DRAWS = 5
 SEED = 7
 
 # Tables of up to so many occurrences of a word in a restaurant are drawn
 # exactly; further occurrences are seated in steps of a tenth.
 EXACT = 48
 
-# Tokens that are scored together, about.
-TOKENS_AT_ONCE = 200_000
+# Tokens for each cell of word pairs, about.
+CELL_TOKENS = 2_000_000
 
 BASE_COUNT = 0.1
 
@@ -63,6 +62,27 @@ def _unpacked(data: bytes, size: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, 4 * size, "zstd", asbytes=True), "<u4")
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress numbers with their first bytes together, then their second ones, and so on."""
+    size = numbers.itemsize
+    data = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, size).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    length, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    parts = np.frombuffer(pa.decompress(data[8:], length * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(parts.reshape(size, length).T).view(kind).ravel()
+
+
+def pack_sorted(numbers: np.ndarray) -> bytes:
+    return pack(np.diff(numbers, prepend=np.int64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.int64))
+
+
 def number_words(docs: DataFrame) -> DataFrame:
     """Turn ``docs`` (``doc_id``, ``held_out``, ``text``) into blocks of numbered words.
 
@@ -101,78 +121,158 @@ def number_words(docs: DataFrame) -> DataFrame:
 class Block:
     """One row of ``number_words`` as arrays."""
 
-    def __init__(self, row: dict) -> None:
+    def __init__(self, rows: pa.RecordBatch | pa.Table, i: int) -> None:
+        row = {name: rows.column(name)[i] for name in rows.schema.names}
+        self.id = row["block"].as_py()
         self.words = np.asarray(row["words"].values)
         self.tokens = _unpacked(row["tokens"].as_py(), row["n_tokens"].as_py())
         self.doc_ids = row["doc_ids"].values
         self.held_out = np.asarray(row["held_out"].values.to_numpy(zero_copy_only=False), bool)
         self.sizes = np.asarray(row["sizes"].values)
 
-    def contexts(self, frequent: np.ndarray) -> np.ndarray:
-        """For each distinct word the context after it: 1, 2, ... for ``frequent`` ones, else 0."""
-        place = np.searchsorted(frequent, self.words)
-        return np.where(np.append(frequent, 0)[place] == self.words, place + 1, 0) * (place < len(frequent))
+    def trained(self) -> np.ndarray:
+        return np.repeat(~self.held_out, self.sizes)
 
-    def after(self, known: np.ndarray, first: int = 0, last: int | None = None) -> np.ndarray:
-        """For each token from ``first`` to ``last`` what ``known`` says of the word before it.
 
-        Before the first word of a text stands the end of another.
-        """
-        before = self.tokens[max(first - 1, 0) : len(self.tokens) - 1 if last is None else last - 1]
-        return known[before] if first else np.concatenate([known[:1], known[before]])
+@dataclass
+class Grid:
+    """Words in ``groups``, each with a place below ``span`` there; pairs in a cell for each two groups.
 
-    def trained(self) -> np.ndarray:
-        return np.repeat(~self.held_out, self.sizes)
+    A word's id is ``place * groups + group``.
+    """
+
+    groups: int
+    span: int = 0
+
+    @property
+    def cells(self) -> int:
+        return self.groups**2
+
+
+class Parted:
+    """Keys dealt into parts, in rising order in each."""
 
+    def __init__(self, part: np.ndarray, keys: np.ndarray) -> None:
+        self.order = np.lexsort((keys, part))
+        self.keys = keys[self.order]
+        self.parts, starts = np.unique(part[self.order], return_index=True)
+        self.bounds = [*zip(starts.tolist(), [*starts[1:].tolist(), len(keys)])]
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield Block({name: batch.column(name)[i] for name in batch.schema.names})
+    def messages(self, block: int, n: np.ndarray) -> pa.RecordBatch:
+        """A row for each part with its keys and their numbers ``n``."""
+        n = n[self.order].astype(np.uint32)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(self.parts, pa.int64()),
+                pa.array([block] * len(self.parts), pa.int64()),
+                pa.array([pack_sorted(self.keys[a:b]) for a, b in self.bounds], pa.binary()),
+                pa.array([pack(n[a:b]) for a, b in self.bounds], pa.binary()),
+            ],
+            ["part", "block", "keys", "n"],
+        )
 
+    def answers(self, lists: list[np.ndarray]) -> np.ndarray:
+        """The numbers that came back for each part, in the order of the keys given at first."""
+        found = np.concatenate(lists)
+        back = np.empty_like(found)
+        back[self.order] = found
+        return back
 
-def _frequent_words(blocks: DataFrame, total: int) -> np.ndarray:
-    """The hashes of the words that are contexts, sorted.
 
-    A block only reports words that are at least half as frequent in it, which
-    leaves few rows to add up.
+MESSAGE = "part long, block long, keys binary, n binary"
+
+
+def _added_up(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of a part, their sums, and for each message where its keys are among them."""
+    lists = [unpack_sorted(keys.as_py()) for keys in rows.column("keys")]
+    keys, places = np.unique(np.concatenate(lists), return_inverse=True)
+    n = np.bincount(places, np.concatenate([unpack(n.as_py(), np.uint32) for n in rows.column("n")]), len(keys))
+    return keys, n.astype(np.int64), np.split(places, np.cumsum([*map(len, lists)])[:-1])
+
+
+def _word_ids(blocks: DataFrame, grid: Grid) -> DataFrame:
+    """For each block and part of its words their ids as ``keys`` and ``n`` in training texts.
+
+    The first row of a part has how many of its words are ``known`` from training.
     """
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            n = np.bincount(block.tokens[block.trained()], minlength=len(block.words))
-            common = np.flatnonzero((n > 0) & (n >= CONTEXT_SHARE / 2 * n.sum()))
-            yield pa.RecordBatch.from_arrays([pa.array(block.words[common]), pa.array(n[common])], ["word", "n"])
-
-    found = blocks.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    chosen = found.where(F.col("n") >= CONTEXT_SHARE * max(total, 1)).collect()  # at most 1 / CONTEXT_SHARE rows
-    return np.sort(np.array([r.word for r in chosen], np.int64))
-
-
-def _word_counts(blocks: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """For each word in training texts its ``contexts`` and the ``counts`` there."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            size = len(block.words)
-            keys = block.after(block.contexts(frequent)).astype(np.int64)
-            keys *= size
-            keys += block.tokens
-            keys, n = np.unique(keys[block.trained()], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(block.words[keys % size]), pa.array((keys // size).astype(np.int32)), pa.array(n)],
-                ["word", "context", "n"],
-            )
-
-    # Dealt out by word once, for both steps.  A word has a row for each block
-    # and context at most.
-    found = blocks.mapInArrow(counted, "word long, context int, n long").repartition("word")
-    return (
-        found.groupBy("word", "context")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("word")
-        .agg(F.collect_list("context").alias("contexts"), F.collect_list("n").alias("counts"))
-    )
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                block = Block(batch, i)
+                n = np.bincount(block.tokens[block.trained()], minlength=len(block.words))
+                yield Parted(block.words % grid.cells, block.words).messages(block.id, n)
+
+    def numbered(rows: pa.Table) -> pa.Table:
+        part = rows.column("part")[0].as_py()
+        words, n, places = _added_up(rows)
+        layer, group = divmod(part, grid.groups)
+        ids = (np.arange(len(words)) * grid.groups + layer) * grid.groups + group
+        return pa.table({
+            "part": rows.column("part"),
+            "block": rows.column("block"),
+            "keys": pa.array([pack_sorted(ids[place]) for place in places], pa.binary()),
+            "n": pa.array([pack(n[place].astype(np.uint32)) for place in places], pa.binary()),
+            "known": pa.array([int((n > 0).sum()), *[0] * (len(places) - 1)], pa.int64()),
+            "last": pa.array([int(ids[-1])] * len(places), pa.int64()),
+        })
+
+    return blocks.mapInArrow(listed, MESSAGE).groupBy("part").applyInArrow(numbered, f"{MESSAGE}, known long, last long")
+
+
+class Pairs:
+    """The distinct pairs of neighbours in a block, by the ids of its words."""
+
+    def __init__(self, block: Block, ids: np.ndarray, grid: Grid) -> None:
+        self.size = len(block.words)
+        keys = block.tokens.astype(np.int64)
+        keys[1:] += keys[:-1] * self.size  # before the first word of a text stands the end of another, which is word 0
+        distinct, self.place = np.unique(keys, return_inverse=True)
+        self.context, self.word = np.divmod(distinct, self.size)
+        context, word = ids[self.context], ids[self.word]
+        self.parted = Parted(
+            context % grid.groups * grid.groups + word % grid.groups,
+            context // grid.groups * grid.span + word // grid.groups,
+        )
+
+
+def _sorted_lists(rows: pa.Table, column: str, kind: type | None = None) -> list[np.ndarray]:
+    """The lists of one block's parts, by part."""
+    rows = rows.sort_by("part")
+    return [unpack(x.as_py(), kind) if kind else unpack_sorted(x.as_py()) for x in rows.column(column)]
+
+
+def _pair_counts(blocks: DataFrame, ids: DataFrame, grid: Grid) -> DataFrame:
+    """Count all pairs of neighbours in training texts.
+
+    Has a row for each block and cell with ``n`` of each of the block's pairs,
+    and one for each cell, with no block: its pairs that occur repeatedly as
+    ``keys``, their ``n``, and how many others each context and each word has.
+    """
+
+    def listed(own: pa.Table, numbers: pa.Table) -> pa.Table:
+        block = Block(own, 0)
+        words = Parted(block.words % grid.cells, block.words)
+        pairs = Pairs(block, words.answers(_sorted_lists(numbers, "keys")), grid)
+        n = np.bincount(pairs.place[block.trained()], minlength=len(pairs.word))
+        return pa.Table.from_batches([pairs.parted.messages(block.id, n)])
+
+    def counted(rows: pa.Table) -> pa.Table:
+        part = rows.column("part")[0].as_py()
+        keys, n, places = _added_up(rows)
+        once, again = keys[n == 1], n > 1
+        none = [None] * len(places)
+        return pa.table({
+            "part": pa.array([part] * (len(places) + 1), pa.int64()),
+            "block": pa.array([*rows.column("block").to_pylist(), None], pa.int64()),
+            "keys": pa.array([*none, pack_sorted(keys[again])], pa.binary()),
+            "n": pa.array([*(pack(n[place].astype(np.uint32)) for place in places), pack(n[again].astype(np.uint32))], pa.binary()),
+            "contexts": pa.array([*none, pack(np.bincount(once // grid.span).astype(np.uint32))], pa.binary()),
+            "words": pa.array([*none, pack(np.bincount(once % grid.span).astype(np.uint32))], pa.binary()),
+        })
+
+    lists = blocks.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(listed, MESSAGE)
+    return lists.groupBy("part").applyInArrow(counted, f"{MESSAGE}, contexts binary, words binary")
 
 
 def _log_table_weights() -> np.ndarray:
@@ -188,6 +288,12 @@ def _log_table_weights() -> np.ndarray:
 LOG_WEIGHTS = _log_table_weights()
 
 
+def _table_weights(size: int, new: np.ndarray) -> np.ndarray:
+    """For each weight of opening a table those of 1, 2, ... tables for ``size`` occurrences."""
+    weights = LOG_WEIGHTS[size, 1 : size + 1] + np.arange(1, size + 1) * np.log(new)[:, None]
+    return np.exp(weights - weights.max(axis=1, keepdims=True))
+
+
 def draw_tables(n: np.ndarray, new: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Draw the number of tables for each of ``n`` occurrences.
 
@@ -197,9 +303,7 @@ def draw_tables(n: np.ndarray, new: np.ndarray, random: np.random.Generator) ->
     first = np.minimum(n, EXACT)
     for size in np.unique(first[first > 1]).tolist():
         rows = np.flatnonzero(first == size)
-        options = np.arange(1, size + 1)
-        weights = LOG_WEIGHTS[size, 1 : size + 1] + options * np.log(new[rows])[:, None]
-        sums = np.exp(weights - weights.max(axis=1, keepdims=True)).cumsum(axis=1)
+        sums = _table_weights(size, new[rows]).cumsum(axis=1)
         tables[rows] = 1 + (sums < random.random(len(rows))[:, None] * sums[:, -1:]).sum(axis=1)
     rows, seated = np.flatnonzero(n > EXACT), EXACT
     while len(rows):
@@ -211,65 +315,135 @@ def draw_tables(n: np.ndarray, new: np.ndarray, random: np.random.Generator) ->
     return tables
 
 
-class Restaurants:
-    """Occurrences and tables of each context, at 0, 1, ..., and of their parent, last."""
+def mean_tables(n: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """The mean of what ``draw_tables`` draws."""
+    tables = np.minimum(n, 1).astype(float)
+    first = np.minimum(n, EXACT)
+    for size in np.flatnonzero(np.bincount(first)[2:]) + 2 if len(n) else ():
+        rows = np.flatnonzero(first == size)
+        weights = _table_weights(size, new[rows])
+        tables[rows] = weights @ np.arange(1, size + 1) / weights.sum(axis=1)
+    rows, seated = np.flatnonzero(n > EXACT), EXACT
+    while len(rows):
+        step = np.minimum(n[rows] - seated, max(1, seated // 10))
+        tables[rows] += step * new[rows] / (new[rows] + seated - DISCOUNT * tables[rows])
+        seated += max(1, seated // 10)
+        rows = rows[n[rows] > seated]
+    return tables
+
+
+@dataclass
+class Parent:
+    """The restaurant that all contexts share: its occurrences and tables, and how many words it serves."""
+
+    customers: float
+    tables: float
+    vocabulary: int
 
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, vocabulary: int) -> None:
-        self.customers, self.tables, self.vocabulary = customers, tables, vocabulary
-        self.openness = STRENGTH + DISCOUNT * tables  # weight of a new table
-        self.to_parent = self.openness / (STRENGTH + customers)  # share left to the parent
-        self.seen_base = (1 - UNSEEN_SHARE) / max(vocabulary, 1)
+    @property
+    def openness(self) -> float:
+        """Weight of a new table."""
+        return STRENGTH + DISCOUNT * self.tables
 
-    def parent_share(self, kept: np.ndarray | float, base: float) -> np.ndarray:
-        """The parent's probability of words with ``kept`` discounted occurrences there."""
-        return (kept + self.openness[-1] * base) / (STRENGTH + self.customers[-1])
+    @property
+    def seen_base(self) -> float:
+        return (1 - UNSEEN_SHARE) / max(self.vocabulary, 1)
 
+    def share(self, kept: np.ndarray) -> np.ndarray:
+        """The probability of words with ``kept`` discounted occurrences; without any, of all unseen words."""
+        base = np.where(kept > 0, self.seen_base, UNSEEN_SHARE)
+        return (kept + self.openness * base) / (STRENGTH + self.customers)
 
-def _sampled(words: DataFrame, rooms: Restaurants, draws: int, seed: int) -> DataFrame:
-    """Add averaged tables: ``tables`` for each context, ``parent_n`` and ``parent_tables``."""
 
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _padded(numbers: np.ndarray, size: int) -> np.ndarray:
+    return np.pad(numbers, (0, size - len(numbers)))
+
+
+def _seated(cells: DataFrame, restaurants: DataFrame | None, parent: Parent, grid: Grid, seed: int | None) -> DataFrame:
+    """Seat all occurrences again, given the ``restaurants`` of the pass before; at first at one table for each pair.
+
+    With a ``seed`` tables are drawn, else their mean is taken.  Returns a row
+    for each group of words: ``opened``, the tables in each word's restaurant,
+    ``kept``, each word's discounted occurrences in the parent, and the sums
+    ``customers`` and ``tables`` there.
+    """
+    first = restaurants is None
+
+    def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            lists, counts = batch.column("contexts"), batch.column("counts")
-            context, n = np.asarray(lists.flatten()), np.asarray(counts.flatten())
-            word = np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(lists.offsets)))
-            random = np.random.default_rng([seed, int(batch.column("word")[0].as_py()) & 0xFFFFFFFF])
-            tables, sums = np.minimum(n, 1), np.zeros((3, len(n)))
-            for draw in range(2 * draws):
-                parent_n = np.bincount(word, tables, batch.num_rows).astype(np.int64)
-                base = np.full(batch.num_rows, rooms.openness[-1] * rooms.seen_base)
-                parent_tables = draw_tables(parent_n, base, random)
-                share = rooms.parent_share(parent_n - DISCOUNT * parent_tables, rooms.seen_base)
-                if draw >= draws:  # those before only lead to a likely state
-                    sums[0] += tables / draws
-                    sums[1, : len(parent_n)] += parent_n / draws
-                    sums[2, : len(parent_n)] += parent_tables / draws
-                tables = draw_tables(n, rooms.openness[context] * share[word], random)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *batch.columns,
-                    pa.ListArray.from_arrays(lists.offsets, pa.array(sums[0])),
-                    pa.array(sums[1, : batch.num_rows]),
-                    pa.array(sums[2, : batch.num_rows]),
-                ],
-                [*batch.schema.names, "tables", "parent_n", "parent_tables"],
-            )
-
-    schema = ", ".join(f"{c} {kind}" for c, kind in words.dtypes)
-    return words.mapInArrow(sampled, f"{schema}, tables array<double>, parent_n double, parent_tables double")
-
-
-def _totals(sampled: DataFrame, customers: np.ndarray, vocabulary: int) -> Restaurants:
-    """Add up the tables of all words."""
-    by_context = sampled.select(F.explode(F.arrays_zip("contexts", "tables")).alias("c")).groupBy("c.contexts").agg(F.sum("c.tables"))
-    parent = sampled.agg(F.sum("parent_n"), F.sum("parent_tables")).first()
-    customers, tables = customers.astype(float), np.zeros(len(customers))
-    for context, n in by_context.collect():  # one row for each context
-        tables[context] = n
-    customers[-1], tables[-1] = parent[0] or 0, parent[1] or 0
-    return Restaurants(customers, tables, vocabulary)
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                context, word = np.divmod(unpack_sorted(row["keys"]), grid.span)
+                n = unpack(row["n"], np.uint32).astype(np.int64)
+                if first:
+                    tables = np.minimum(n, 1)
+                else:
+                    openness = STRENGTH + DISCOUNT * unpack(row["opened"], np.float32)[context].astype(float)
+                    new = openness * parent.share(unpack(row["kept"], np.float32)[word].astype(float))
+                    tables = mean_tables(n, new) if seed is None else draw_tables(n, new, np.random.default_rng([seed, row["part"]]))
+                sums = [
+                    np.bincount(places, tables, grid.span) + _padded(unpack(row[others], np.uint32), grid.span)
+                    for places, others in ((context, "contexts"), (word, "words"))
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(divmod(row["part"], grid.groups), pa.int64()),
+                        pa.array([True, False]),
+                        pa.array([pack(x.astype(np.float32)) for x in sums], pa.binary()),
+                    ],
+                    ["group", "by_context", "tables"],
+                )
+
+    def added(rows: pa.Table) -> pa.Table:
+        group = rows.column("group")[0].as_py()
+        sums = np.zeros((2, grid.span))
+        for by_context, tables in zip(rows.column("by_context").to_pylist(), rows.column("tables")):
+            sums[int(by_context)] += unpack(tables.as_py(), np.float32)
+        n = np.rint(sums[0]).astype(np.int64)
+        new = np.full(grid.span, parent.openness * parent.seen_base)
+        tables = mean_tables(n, new) if seed is None else draw_tables(n, new, np.random.default_rng([seed, group, 1]))
+        tables = np.minimum(tables, sums[0])
+        return pa.table({
+            "group": [group],
+            "opened": pa.array([pack(sums[1].astype(np.float32))], pa.binary()),
+            "kept": pa.array([pack((sums[0] - DISCOUNT * tables).astype(np.float32))], pa.binary()),
+            "customers": [float(sums[0].sum())],
+            "tables": [float(tables.sum())],
+        })
+
+    if not first:
+        cells = (
+            cells.withColumn("group", F.expr(f"part div {grid.groups}"))
+            .join(restaurants.select("group", "opened"), "group")
+            .withColumn("group", F.expr(f"part % {grid.groups}"))
+            .join(restaurants.select("group", "kept"), "group")
+            .drop("group")
+        )
+    sums = cells.mapInArrow(seated, "group long, by_context boolean, tables binary")
+    return stage_rows(sums.groupBy("group").applyInArrow(added, "group long, opened binary, kept binary, customers double, tables double"))
+
+
+def _with_restaurants(ids: DataFrame, before: DataFrame, last: DataFrame, grid: Grid) -> DataFrame:
+    """Look up each block's words in the restaurants of the last pass and of the one ``before``."""
+    columns = ["opened_before", "kept_before", "opened", "kept"]
+
+    def found(rows: pa.Table, restaurants: pa.Table) -> pa.Table:
+        none = np.zeros(grid.span, np.float32)  # for words that no training text has
+        known = [unpack(restaurants.column(c)[0].as_py(), np.float32) if len(restaurants) else none for c in columns]
+        lists = [[] for _ in columns]
+        for ids in rows.column("keys"):
+            places = unpack_sorted(ids.as_py()) // grid.groups
+            for numbers, values in zip(lists, known):
+                numbers.append(pack(values[places]))
+        return pa.table(
+            {c: rows.column(c) for c in ("part", "block", "keys", "n")} | {c: pa.array(x, pa.binary()) for c, x in zip(columns, lists)}
+        )
+
+    both = last.join(before.select("group", F.col("opened").alias("opened_before"), F.col("kept").alias("kept_before")), "group")
+    grouped = ids.withColumn("group", F.expr(f"(part % {grid.groups})")).groupBy("group")
+    return grouped.cogroup(both.select("group", *columns).groupBy("group")).applyInArrow(
+        found, f"{MESSAGE}, " + ", ".join(f"{c} binary" for c in columns)
+    )
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -288,103 +462,58 @@ def score_texts(docs: DataFrame) -> DataFrame:
         "block", F.monotonically_increasing_id()
     ).write.parquet(path)
     blocks = spark.read.parquet(path)
-
-    sizes = blocks.select(F.explode(F.arrays_zip("held_out", "sizes")).alias("d")).where("NOT d.held_out")
-    total = sizes.agg(F.coalesce(F.sum("d.sizes"), F.lit(0))).first()[0]
-    frequent = _frequent_words(blocks, total)
-    words = stage_rows(_word_counts(blocks, frequent))
-    vocabulary = words.count()
-    customers = np.zeros(len(frequent) + 2)
-    tables = customers.copy()
-    seated = words.select(F.explode(F.arrays_zip("contexts", "counts")).alias("c")).groupBy("c.contexts")
-    for context, n, distinct in seated.agg(F.sum("c.counts"), F.count(F.lit(1))).collect():  # one row for each context
-        customers[context], tables[context] = n, distinct
-    customers[-1], tables[-1] = tables.sum(), vocabulary
-    rooms = Restaurants(customers, tables, vocabulary)
-    for i in range(PASSES):
-        sampled = _sampled(words, rooms, 1 if i < PASSES - 1 else DRAWS, SEED + i)
-        if i == PASSES - 1:
-            sampled = stage_rows(sampled)
-        rooms = _totals(sampled, customers, vocabulary)
-    model = sampled.select(
-        "word",
-        F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"),
-        (F.col("parent_n") - DISCOUNT * F.col("parent_tables")).cast("float").alias("kept"),
-        "contexts",
-        F.transform(F.arrays_zip("counts", "tables"), lambda c: (c["counts"] - DISCOUNT * c["tables"]).cast("float")).alias("own"),
-    )
-    wanted = spark.read.parquet(path).select("block", F.explode("words").alias("word"))
-    return _scored(blocks, _bundled(wanted.join(model, "word")), rooms, frequent, int(total))
-
-
-ENTRIES = pa.schema({
-    "word": pa.int64(), "n": pa.int64(), "kept": pa.float32(), "contexts": pa.list_(pa.int32()), "own": pa.list_(pa.float32()),
-})
-
-
-def _bundled(entries: DataFrame) -> DataFrame:
-    """Compress the entries for each block together, which takes far less room on their way than rows do."""
-
-    def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
-        for batch in batches:
-            block, rows = np.asarray(batch.column("block")), batch.select(ENTRIES.names)
-            starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
-            bundles = []
-            for first, last in zip(starts, [*starts[1:], len(block)]):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
-                    stream.write_batch(rows.slice(first, last - first))
-                bundles.append(sink.getvalue().to_pybytes())
-            yield pa.RecordBatch.from_arrays([pa.array(block[starts], pa.int64()), pa.array(bundles, pa.binary())], ["block", "bundle"])
-
-    return entries.sortWithinPartitions("block").mapInArrow(bundled, "block long, bundle binary")
-
-
-def _unbundled(bundles: pa.ChunkedArray) -> pa.Table:
-    tables = [pa.ipc.open_stream(bundle.as_buffer()).read_all() for bundle in bundles]
-    return pa.concat_tables(tables).combine_chunks() if tables else ENTRIES.empty_table()
-
-
-def _scored(blocks: DataFrame, entries: DataFrame, rooms: Restaurants, frequent: np.ndarray, total: int) -> DataFrame:
-    def scored(own: pa.Table, bundles: pa.Table) -> pa.Table:
-        own, known = own.combine_chunks(), _unbundled(bundles.column("bundle"))
-        block = Block({name: own.column(name)[0] for name in own.column_names})
-        order = np.argsort(block.words)
-        place = order[np.searchsorted(block.words, known.column("word").to_numpy(), sorter=order)]
-        n, kept = np.zeros(len(block.words)), np.zeros(len(block.words))
-        n[place], kept[place] = known.column("n").to_numpy(), known.column("kept").to_numpy()
-        share = np.where(n > 0, rooms.parent_share(kept, rooms.seen_base), rooms.parent_share(0.0, UNSEEN_SHARE))
-
-        size = len(block.words)
-        lists = known.column("contexts").combine_chunks()
-        seen = np.asarray(lists.flatten()) * size + np.repeat(place, np.asarray(lists.value_lengths()))
-        by_key = np.argsort(seen)
-        discounted = np.append(np.asarray(known.column("own").combine_chunks().flatten())[by_key], 0.0)
-        seen = np.append(seen[by_key], -1)
-        base = np.log10((n + BASE_COUNT) / (total + BASE_COUNT * (rooms.vocabulary + 1)))
-        contexts = block.contexts(frequent)
-
-        def text_sums(first: int, last: int, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-            tokens, context = block.tokens[first:last].astype(np.int64), block.after(contexts, first, last)
-            keys = context * size + tokens
-            at = np.searchsorted(seen[:-1], keys)
-            there = np.where(seen[at] == keys, discounted[at], 0.0) / (STRENGTH + rooms.customers[context])
-            logs = np.log10(there + rooms.to_parent[context] * share[tokens])
-            return tuple(np.add.reduceat(x, starts - first) for x in ((n > 0)[tokens].astype(np.int64), base[tokens], logs))
-
-        # Some texts at a time, which bounds the memory for their tokens.
-        starts = np.concatenate([[0], np.cumsum(block.sizes)])
-        parts = np.unique(np.append(np.searchsorted(starts, np.arange(0, starts[-1], TOKENS_AT_ONCE)), len(block.sizes)))
-        sums = [text_sums(starts[a], starts[b], starts[a:b]) for a, b in zip(parts, parts[1:])]
-        n_known, base_score, score = map(np.concatenate, zip(*sums))
+    sizes = blocks.select(F.explode(F.arrays_zip("held_out", "sizes")).alias("d"))
+    trained = F.when(~F.col("d.held_out"), F.col("d.sizes"))
+    size, total = sizes.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("d.sizes", trained))).first()
+    grid = Grid(math.ceil(math.sqrt(max(size, 1) / CELL_TOKENS)))
+    ids = stage_rows(_word_ids(blocks, grid))
+    vocabulary, last_id = ids.agg(*(F.coalesce(c, F.lit(0)) for c in (F.sum("known"), F.max("last")))).first()
+    grid = Grid(grid.groups, last_id // grid.groups + 1)
+
+    counts = stage_rows(_pair_counts(blocks, ids, grid))
+    cells = counts.where("block IS NULL")
+    parent, before, restaurants = Parent(0, vocabulary, vocabulary), None, None
+    for i in range(PASSES + 1):
+        before, restaurants = restaurants, _seated(cells, restaurants, parent, grid, SEED + i if i < PASSES else None)
+        sums = restaurants.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in ("customers", "tables"))).first()
+        parent_before, parent = parent, Parent(*sums, vocabulary)
+    words = _with_restaurants(ids, before, restaurants, grid)
+    answers = words.unionByName(counts.where("block IS NOT NULL").select("part", "block", "n"), allowMissingColumns=True)
+    return _scored(blocks, answers, parent_before, parent, grid, int(total))
+
+
+def _scored(blocks: DataFrame, answers: DataFrame, parent_before: Parent, parent: Parent, grid: Grid, total: int) -> DataFrame:
+    def scored(own: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(own, 0)
+        of_pairs = pc.is_null(answers.column("keys"))
+        words, counts = answers.filter(pc.invert(of_pairs)), answers.filter(of_pairs)
+        parted = Parted(block.words % grid.cells, block.words)
+        pairs = Pairs(block, parted.answers(_sorted_lists(words, "keys")), grid)
+        n = parted.answers(_sorted_lists(words, "n", np.uint32)).astype(float)
+        opened_before, kept_before, opened, kept = (
+            parted.answers(_sorted_lists(words, c, np.float32)).astype(float) for c in ("opened_before", "kept_before", "opened", "kept")
+        )
+
+        # The same means as in the last pass, so that a context's probabilities add up to one.
+        together = pairs.parted.answers(_sorted_lists(counts, "n", np.uint32)).astype(np.int64)
+        again = np.flatnonzero(together > 1)
+        new = (STRENGTH + DISCOUNT * opened_before)[pairs.context[again]] * parent_before.share(kept_before)[pairs.word[again]]
+        tables = np.minimum(together, 1).astype(float)
+        tables[again] = mean_tables(together[again], new)
+        to_parent = (STRENGTH + DISCOUNT * opened) / (STRENGTH + n)  # a word is as often a context as it occurs
+        chance = (together - DISCOUNT * tables) / (STRENGTH + n)[pairs.context]
+        chance += to_parent[pairs.context] * parent.share(kept)[pairs.word]
+
+        base = np.log10((n + BASE_COUNT) / (total + BASE_COUNT * (parent.vocabulary + 1)))
+        starts = np.cumsum(block.sizes) - block.sizes
+        score = np.add.reduceat(np.log10(chance)[pairs.place], starts)
         return pa.table({
             "doc_id": block.doc_ids,
             "held_out": block.held_out,
             "n_tokens": block.sizes,
-            "n_known": n_known,
+            "n_known": np.add.reduceat((n > 0).astype(np.int64)[block.tokens], starts),
             "train_tokens": np.full(len(block.sizes), total),
-            "base_score": base_score,
+            "base_score": np.add.reduceat(base[block.tokens], starts),
             "score": score,
             "perplexity": 10 ** (-score / block.sizes),
         })
@@ -393,7 +522,7 @@ def _scored(blocks: DataFrame, entries: DataFrame, rooms: Restaurants, frequent:
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double,"
         " score double, perplexity double"
     )
-    return blocks.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(scored, schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
