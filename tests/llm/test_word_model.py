@@ -45,6 +45,21 @@ def test_rare_words_are_contexts_of_their_own(spark, monkeypatch):
     assert _scores(spark, rows + mixed, partitions=1) == pytest.approx(found, abs=1e-6)
 
 
+def test_blocks_hold_little_text_however_long_the_documents(spark, monkeypatch):
+    monkeypatch.setattr(word_model, "CELL_TOKENS", 4000)
+    draw = np.random.default_rng(4)
+    rows = [(i, " ".join(f"w{k}" for k in draw.integers(0, 900, n))) for i, n in enumerate([3000, 10, 0, *[400] * 30, 9000, 1])]
+    rows += [(99, None), (100, "")]
+    whole = _scores(spark, rows, partitions=1)
+    monkeypatch.setattr(word_model, "BLOCK_BYTES", 8000)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).selectExpr("*", "false AS held_out")
+    blocks = word_model.number_words(docs).collect()
+    assert [i for b in blocks for i in b.doc_ids] == [i for i, _ in rows]
+    # Two of these texts are longer than a block; no other has over 2,000 bytes.
+    assert all(b.n_tokens < 2700 for b in blocks if max(b.sizes) < 2000) and len(blocks) > 8
+    assert _scores(spark, rows, partitions=1) == pytest.approx(whole, abs=1e-6)
+
+
 def test_means_match_draws():
     n, new = np.repeat([1, 2, 9, 48, 300], 4000), np.full(20_000, 0.7)
     drawn = word_model.draw_tables(n, new, np.random.default_rng(3)).reshape(5, -1).mean(axis=1)

@@ -9,12 +9,12 @@ Tables are drawn by Gibbs sampling, for all pairs of words side by side: each
 pass uses the numbers of tables that the one before left in every restaurant.
 The last pass takes the mean over all draws instead of one.
 
-Texts are read once and kept as numbered words in blocks of some thousand
-documents.  Words are dealt into groups, and pairs of words into cells, one for
-each two groups.  So a cell needs the restaurants of two groups only, and the
-pairs of a frequent word are spread over many cells.  Blocks send their distinct
-pairs to the cells as packed lists and get back how often each occurs in all
-texts.
+Texts are read once and kept as numbered words in blocks of some megabytes, so
+that a task needs little memory for the pairs of its block.  Words are dealt into
+groups, and pairs of words into cells, one for each two groups.  So a cell needs
+the restaurants of two groups only, and the pairs of a frequent word are spread
+over many cells.  Blocks send their distinct pairs to the cells as packed lists
+and get back how often each occurs in all texts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,9 @@ SEED = 7
 # exactly; further occurrences are seated in steps of a tenth.
 EXACT = 48
 
+# Text for each block of documents, about: what a task holds at once grows with it.
+BLOCK_BYTES = 12_000_000
+
 # Tokens for each cell of word pairs, about.
 CELL_TOKENS = 2_000_000
 
@@ -83,16 +87,27 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data, np.int64))
 
 
+def cut_batch(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between texts into parts of about equal size, each with ``most`` bytes of text or little more."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0), dtype=np.int64)
+    parts = math.ceil(ends[-1] / most) if len(ends) else 0
+    cuts = np.searchsorted(ends, [ends[-1] * i / parts for i in range(1, parts)])
+    for start, end in pairwise([0, *cuts.tolist(), len(ends)]):
+        if start < end:
+            yield batch.slice(start, end - start)
+
+
 def number_words(docs: DataFrame) -> DataFrame:
     """Turn ``docs`` (``doc_id``, ``held_out``, ``text``) into blocks of numbered words.
 
+    A block has about ``BLOCK_BYTES`` of text at most, or one longer text.
     Columns: ``words``, the hashes of the block's distinct words, the first
     being the end of a text; ``tokens``, all texts as numbers of those words,
     each with an end; and for each document ``doc_ids``, ``held_out``, ``sizes``.
     """
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in cut_batch(whole, BLOCK_BYTES)):
             number: dict[bytes, int] = {b"": 0}
             texts = []
             for text in batch.column("text").cast(pa.binary()):
@@ -100,18 +115,17 @@ def number_words(docs: DataFrame) -> DataFrame:
                 for word in set(words).difference(number):
                     number[word] = len(number)
                 texts.append(np.array([*map(number.__getitem__, words), 0], np.uint32))
-            if texts:
-                tokens = np.concatenate(texts)
-                hashes = np.array([xxhash.xxh64_intdigest(w) for w in number], np.uint64) - np.uint64(1 << 63)
-                columns = {
-                    "words": [hashes.view(np.int64)],
-                    "tokens": [_packed(tokens)],
-                    "n_tokens": [len(tokens)],
-                    "doc_ids": [batch.column("doc_id").to_pylist()],
-                    "held_out": [batch.column("held_out").to_pylist()],
-                    "sizes": [[len(t) for t in texts]],
-                }
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns.values(), kinds)], list(columns))
+            tokens = np.concatenate(texts)
+            hashes = np.array([xxhash.xxh64_intdigest(w) for w in number], np.uint64) - np.uint64(1 << 63)
+            columns = {
+                "words": [hashes.view(np.int64)],
+                "tokens": [_packed(tokens)],
+                "n_tokens": [len(tokens)],
+                "doc_ids": [batch.column("doc_id").to_pylist()],
+                "held_out": [batch.column("held_out").to_pylist()],
+                "sizes": [[len(t) for t in texts]],
+            }
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns.values(), kinds)], list(columns))
 
     kinds = [pa.list_(pa.int64()), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64())]
     schema = "words array<long>, tokens binary, n_tokens long, doc_ids array<long>, held_out array<boolean>, sizes array<long>"
