@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -64,3 +65,14 @@ def test_means_match_draws():
     n, new = np.repeat([1, 2, 9, 48, 300], 4000), np.full(20_000, 0.7)
     drawn = word_model.draw_tables(n, new, np.random.default_rng(3)).reshape(5, -1).mean(axis=1)
     assert word_model.mean_tables(n, new).reshape(5, -1)[:, 0] == pytest.approx(drawn, rel=0.05)
+
+
+def test_tables_of_many_frequent_pairs_take_little_memory():
+    n, new = np.full(200_000, 60), np.linspace(0.1, 3, 200_000)
+    for tables in (word_model.mean_tables, lambda *x: word_model.draw_tables(*x, np.random.default_rng(5))):
+        tracemalloc.start()
+        found = tables(n, new)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 40e6  # 77 MB hold the weights of all at once
+        assert found[:100].mean() < found[-100:].mean()

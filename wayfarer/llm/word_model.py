@@ -48,6 +48,8 @@ SEED = 7
 # Tables of up to so many occurrences of a word in a restaurant are drawn
 # exactly; further occurrences are seated in steps of a tenth.
 EXACT = 48
+# Weights are worked out for so many places at once, each up to EXACT numbers.
+WEIGHT_ROWS = 10_000
 
 # Text for each block of documents, about: what a task holds at once grows with it.
 BLOCK_BYTES = 12_000_000
@@ -308,15 +310,21 @@ def _table_weights(size: int, new: np.ndarray) -> np.ndarray:
     return np.exp(weights - weights.max(axis=1, keepdims=True))
 
 
+def _of_equal_size(n: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each number above one with the places that have it, some at a time, as each place takes a row of weights."""
+    for size in np.unique(n[n > 1]).tolist():
+        rows = np.flatnonzero(n == size)
+        for start in range(0, len(rows), WEIGHT_ROWS):
+            yield size, rows[start : start + WEIGHT_ROWS]
+
+
 def draw_tables(n: np.ndarray, new: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Draw the number of tables for each of ``n`` occurrences.
 
     ``new`` is the weight of opening a table.
     """
     tables = np.minimum(n, 1)
-    first = np.minimum(n, EXACT)
-    for size in np.unique(first[first > 1]).tolist():
-        rows = np.flatnonzero(first == size)
+    for size, rows in _of_equal_size(np.minimum(n, EXACT)):
         sums = _table_weights(size, new[rows]).cumsum(axis=1)
         tables[rows] = 1 + (sums < random.random(len(rows))[:, None] * sums[:, -1:]).sum(axis=1)
     rows, seated = np.flatnonzero(n > EXACT), EXACT
@@ -332,9 +340,7 @@ def draw_tables(n: np.ndarray, new: np.ndarray, random: np.random.Generator) ->
 def mean_tables(n: np.ndarray, new: np.ndarray) -> np.ndarray:
     """The mean of what ``draw_tables`` draws."""
     tables = np.minimum(n, 1).astype(float)
-    first = np.minimum(n, EXACT)
-    for size in np.flatnonzero(np.bincount(first)[2:]) + 2 if len(n) else ():
-        rows = np.flatnonzero(first == size)
+    for size, rows in _of_equal_size(np.minimum(n, EXACT)):
         weights = _table_weights(size, new[rows])
         tables[rows] = weights @ np.arange(1, size + 1) / weights.sum(axis=1)
     rows, seated = np.flatnonzero(n > EXACT), EXACT
