@@ -65,6 +65,27 @@ def test_any_id_can_be_jittered_and_few_trips_grow_over_many_tasks(spark):
     assert grown.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_growing_tenfold_reads_the_trips_only_to_sort_them(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    trips = _trips(spark, [((1.0, 2.0), None)] * 40).mapInArrow(counted, TRIP)
+    grown = scale.scale_out_trips(trips).collect()
+    assert sorted(r.id for r in grown) == list(range(1, 401))
+    assert read.value == 80  # once to find the ranges of ids, once to sort by them
+
+
+def test_no_trips_grow_to_none(spark):
+    nothing = _trips(spark, [])
+    for target in (None, 0, 5):
+        grown = scale.scale_out_trips(nothing, target)
+        assert grown.count() == 0 and grown.dtypes == spark.createDataFrame([], scale.SCALED_SCHEMA).dtypes
+
+
 def test_a_huge_box_holds_all_trips(spark):
     trips = _trips(spark, [((179.0, 2.0), (3.0, 4.0))]).withColumn("datetime", F.current_timestamp())
     box = spark.createDataFrame([(1, "all", None, -1e10, -1e10, 1e10, 1e10)], AREAS)

@@ -62,3 +62,5 @@ def test_positions_number_a_null_group(spark):
     assert got == sorted([(None, 1, 1), (None, 3, 2), ("a", 2, 1), ("a", 5, 2), ("b", 4, 1)], key=repr)
     flat = sorted(r.pos for r in ranking.positions(df, ["v"], "pos").collect())
     assert flat == [1, 2, 3, 4, 5]
+    totals = ranking.positions(df, ["v"], "pos", group=["g"], total_col="total").select("g", "total").distinct()
+    assert {r.g: r.total for r in totals.collect()} == {None: 2, "a": 2, "b": 1}

@@ -59,24 +59,26 @@ def scale_out_trips(trips: DataFrame, target_rows: int | None = None, seed: int
 
     Row r is copy ``r div M`` of the ``(r mod M)``-th trip in id order.  Copy 0
     equals its source; later copies shift each coordinate by a step fixed by
-    (source id, copy, axis, seed).  New ids are ``r + 1``.
+    (source id, copy, axis, seed).  New ids are ``r + 1``.  M comes from the
+    numbering; only a given target is compared with a count of the trips.
     """
-    m = trips.count()
-    n = 10 * m if target_rows is None else int(target_rows)
-    if m == 0 or n <= 0:
+    if target_rows is not None and target_rows <= 0:
         return trips.sparkSession.createDataFrame([], SCALED_SCHEMA)
     numbered = positions(
         trips.select("id", "region", "datetime", "datasource", "origin_coord", "destination_coord"),
         ["id"],
         "_ord",
+        total_col="_m",
     ).withColumn("_ord", F.col("_ord") - 1)
-    copies = F.ceil((F.lit(n) - F.col("_ord")) / F.lit(m)).cast("int")
+    m = F.col("_m")
+    n = 10 * m if target_rows is None else F.lit(int(target_rows))
+    copies = F.ceil((n - F.col("_ord")) / m).cast("int")
     runs = numbered.where(F.col("_ord") < n).withColumns(
         {"_last": copies - 1, "_run": F.explode(F.sequence(F.lit(0), copies - 1, F.lit(RUN_COPIES)))}
     )
-    if n > RUN_COPIES * m:
+    if target_rows is not None and target_rows > RUN_COPIES * trips.count():
         tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        runs = runs.repartition(max(tasks, n // TASK_ROWS), "_ord", "_run")
+        runs = runs.repartition(max(tasks, int(target_rows) // TASK_ROWS), "_ord", "_run")
     run_end = F.least(F.col("_run") + (RUN_COPIES - 1), F.col("_last"))
     expanded = runs.withColumn("copy", F.explode(F.sequence(F.col("_run"), run_end)))
     shifted = {
