@@ -73,6 +73,21 @@ def test_near_links_join_what_all_pairs_join(spark):
     assert {r.node: r.root for r in connected(links).collect()} == {v: r for v, r in root.items() if v != r}
 
 
+def test_each_choice_of_bytes_has_one_meeting_place():
+    for most_bits in range(9):
+        masks, places = simhash._byte_masks(most_bits), simhash._meeting_places(most_bits)
+        assert sorted(i for _, own in places for i in own) == list(range(len(masks)))
+        assert all(masks[i] & shared == shared for shared, own in places for i in own)
+    assert len(simhash._meeting_places(3)) == 14
+
+
+def test_fingerprints_are_sent_once_for_each_meeting_place(spark):
+    links = simhash.near_links(spark.createDataFrame([(1,), (3,), (2**62 - 1,)], "print long"))
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(links._jdf.queryExecution(), "simple")
+    assert plan.count("Exchange ") == 1 and plan.rindex("collect_list") < plan.index("Exchange ")
+    assert [tuple(r) for r in links.distinct().collect()] == [(3, 1)]
+
+
 def test_large_index_entries_are_linked_by_looking_up_neighbours():
     mask = simhash._byte_masks(3)[0]
     members = np.unique(np.random.default_rng(1).integers(0, 1 << 13, 7000).astype(np.uint64) << np.uint64(40))
